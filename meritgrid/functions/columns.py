@@ -32,7 +32,8 @@ def reading_time(text: str | Column) -> Column:
 
     seconds = F.coalesce(part(6), F.lit(0))
     built = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), seconds, F.lit("UTC"))
-    return F.when(t.rlike(READING_TIME_PATTERN), built)
+    # make_timestamp reads second 60 as the next minute; the text format does not allow it.
+    return F.when(t.rlike(READING_TIME_PATTERN) & (seconds < 60), built)
 
 
 def reading_period(text: str | Column) -> Column:

@@ -53,10 +53,16 @@ def net_demand(demand: DataFrame, renewables: DataFrame, countries: DataFrame) -
     Columns: country, period, net_mwh.
     """
     grid = period_grid(countries.select("country").distinct())
-    ren = renewables.groupBy("country", "period").agg(F.sum("generation_mwh").alias("_r"))
+    techs = schemas.RENEWABLE_TECHS
+    ren = renewables.groupBy("country", "period").agg(
+        *[F.sum(F.when(F.col("tech") == t, F.col("generation_mwh"))).alias(f"_{t}") for t in techs]
+    )
     dem = demand.select("country", "period", F.col("demand_mwh").alias("_d"))
     joined = grid.join(dem, ["country", "period"], "left").join(ren, ["country", "period"], "left")
-    net = F.coalesce("_d", F.lit(0.0)) - F.coalesce("_r", F.lit(0.0))
+    # Subtract in a fixed order so the result does not depend on partitioning.
+    net = F.coalesce("_d", F.lit(0.0))
+    for t in techs:
+        net = net - F.coalesce(f"_{t}", F.lit(0.0))
     return joined.select("country", "period", net.alias("net_mwh"))
 
 
