@@ -12,6 +12,7 @@ from meritgrid.functions.columns import (
     reading_period,
     reading_time,
     strict_sum,
+    utc_month,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "reading_period",
     "reading_time",
     "strict_sum",
+    "utc_month",
 ]

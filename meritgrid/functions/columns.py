@@ -21,19 +21,21 @@ def _col(c: str | Column) -> Column:
 def reading_time(text: str | Column) -> Column:
     """Parse day-first reading text into a UTC instant, or null.
 
-    The text must match ``READING_TIME_PATTERN`` exactly; impossible calendar
-    dates (31 April, 29 February 2023, day 0) and out-of-range clock fields
-    give null instead of an error, so callers can quarantine them.
+    The text must match ``READING_TIME_PATTERN`` exactly; the parser then
+    rejects impossible calendar dates (31 April, 29 February 2023, day 0)
+    and out-of-range clock fields (hour 24, second 60) with null instead of
+    an error, so callers can quarantine them. An explicit +00:00 offset is
+    appended before parsing, so the result never depends on the session
+    time zone.
     """
     t = _col(text)
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit("d/M/yyyy H:mm[:ss] XXX"))
+    return F.when(t.rlike(READING_TIME_PATTERN), parsed)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, READING_TIME_PATTERN, i).try_cast("int")
 
-    seconds = F.coalesce(part(6), F.lit(0))
-    built = F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), seconds, F.lit("UTC"))
-    # make_timestamp reads second 60 as the next minute; the text format does not allow it.
-    return F.when(t.rlike(READING_TIME_PATTERN) & (seconds < 60), built)
+def utc_month(ts: str | Column) -> Column:
+    """Month of year (1-12) of an instant, read in UTC whatever the session time zone."""
+    return F.month(F.to_utc_timestamp(_col(ts), F.current_timezone()))
 
 
 def reading_period(text: str | Column) -> Column:
@@ -41,9 +43,7 @@ def reading_period(text: str | Column) -> Column:
 
     Null whenever ``reading_time`` is null, so the two always agree.
     """
-    t = _col(text)
-    month = F.regexp_extract(t, READING_TIME_PATTERN, 2).try_cast("int")
-    return F.when(reading_time(t).isNotNull(), month)
+    return utc_month(reading_time(text))
 
 
 def node_parts(node: str | Column) -> tuple[Column, Column, Column]:

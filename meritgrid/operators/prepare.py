@@ -95,6 +95,18 @@ def complete_hour_output(plant_raw: DataFrame, source: str | None = None) -> Dat
     return one_per_reading(kept)
 
 
+def renewable_monthly_by_source(plant_raw: DataFrame) -> DataFrame:
+    """Monthly generation of every feed per country, in one pass over the readings.
+
+    Columns: source, country, period, generation_mwh.
+    """
+    return (
+        complete_hour_output(plant_raw)
+        .groupBy("source", "country", "period")
+        .agg(F.sum("mwh").alias("generation_mwh"))
+    )
+
+
 def renewable_monthly(plant_raw: DataFrame, source: str) -> DataFrame:
     """Monthly generation of one feed (``solar`` or ``wind``) per country.
 
@@ -202,6 +214,24 @@ def renewables_aligned(
     )
 
 
+def renewables_by_feed(feeds: DataFrame, hydro_by_country: DataFrame, countries: DataFrame) -> DataFrame:
+    """As ``renewables_aligned``, from the per-source table of ``renewable_monthly_by_source``.
+
+    Columns: country, tech, period, generation_mwh.
+    """
+    tech = F.when(F.col("source") == "solar", F.lit("Sol")).when(F.col("source") == "wind", F.lit("Win"))
+    values = feeds.select("country", tech.alias("tech"), "period", "generation_mwh").where(F.col("tech").isNotNull())
+    hydro = hydro_by_country.select("country", F.lit("Hyd").alias("tech"), "period", "generation_mwh")
+    values = values.unionByName(hydro).withColumnRenamed("generation_mwh", "_g")
+    techs = F.array(*[F.lit(t) for t in schemas.RENEWABLE_TECHS])
+    grid = period_grid(countries.select("country").distinct()).select(
+        "country", F.explode(techs).alias("tech"), "period"
+    )
+    return grid.join(values, ["country", "tech", "period"], "left").select(
+        "country", "tech", "period", F.coalesce("_g", F.lit(0.0)).alias("generation_mwh")
+    )
+
+
 def hourly_renewables(plant_raw: DataFrame) -> DataFrame:
     """Solar plus wind output per country and hour, after the whole-hour drop.
 

@@ -11,17 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritgrid.functions import name_place, node_parts, reading_period, reading_time
+from meritgrid.functions import name_place, node_parts, reading_time, utc_month
 
 
 def parse_load_readings(raw: DataFrame) -> DataFrame:
     """Add ``ts`` (UTC instant or null), ``period`` and the decoded node pieces."""
     continent, country, state = node_parts("node")
-    return raw.select(
+    timed = raw.withColumn("ts", reading_time("datetime"))
+    return timed.select(
         "reading_id",
         "meter_id",
-        reading_time("datetime").alias("ts"),
-        reading_period("datetime").alias("period"),
+        "ts",
+        utc_month("ts").alias("period"),
         continent.alias("continent"),
         country.alias("country"),
         state.alias("state"),
@@ -33,8 +34,15 @@ def parse_load_readings(raw: DataFrame) -> DataFrame:
 
 
 def one_per_reading(df: DataFrame) -> DataFrame:
-    """Keep one row per ``reading_id`` (re-deliveries are exact copies)."""
-    return df.dropDuplicates(["reading_id"])
+    """Keep one row per ``reading_id``.
+
+    A re-delivered reading repeats its id with identical values, so any
+    projection that keeps ``reading_id`` is deduplicated exactly by a plain
+    ``distinct``, which runs as a hash aggregate (with map-side
+    deduplication before the shuffle) rather than the sort-based aggregate
+    that ``dropDuplicates`` needs for its string columns.
+    """
+    return df.distinct()
 
 
 def valid_load_readings(raw: DataFrame) -> DataFrame:
@@ -69,11 +77,12 @@ def national_load(readings: DataFrame) -> DataFrame:
 def parse_plant_output(raw: DataFrame) -> DataFrame:
     """Add ``ts``, ``period`` and the decoded ``COUNTRY_Tech_Plant`` asset name."""
     pieces = F.split(F.col("asset"), "_", 3)
-    return raw.select(
+    timed = raw.withColumn("ts", reading_time("datetime"))
+    return timed.select(
         "reading_id",
         "source",
-        reading_time("datetime").alias("ts"),
-        reading_period("datetime").alias("period"),
+        "ts",
+        utc_month("ts").alias("period"),
         "asset",
         name_place("asset").alias("country"),
         F.get(pieces, 1).alias("tech"),

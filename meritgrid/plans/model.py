@@ -21,11 +21,22 @@ ISOLATED = "isolated"
 
 
 class DispatchModel:
-    """Derived inputs and results of the dispatch model over one set of raw tables."""
+    """Derived inputs and results of the dispatch model over one set of raw tables.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    The small model-sized tables that many results share (capacity, costs,
+    net demand and the no-trade dispatch) are checkpointed into
+    ``spark.checkpoint.dir`` when first used, so each is computed once per
+    run and later plans start from files instead of re-deriving them from
+    the raw readings. Pass ``materialize=False`` to keep everything lazy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", materialize: bool = True):
         self.spark = spark
         self.raw = RawTables(spark, root, fmt)
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # Capacity and dimensions -------------------------------------------------
     @cached_property
@@ -34,7 +45,7 @@ class DispatchModel:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return cap.country_capacity(self.plants)
+        return self._shared(cap.country_capacity(self.plants))
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -49,13 +60,21 @@ class DispatchModel:
     def demand(self) -> DataFrame:
         return prepare.demand_monthly(self.raw.load_readings, self.countries)
 
+    @cached_property
+    def feeds(self) -> DataFrame:
+        """Solar and wind per source, country and period, from one pass over plant output."""
+        return prepare.renewable_monthly_by_source(self.raw.plant_output)
+
+    def _feed(self, source: str) -> DataFrame:
+        return self.feeds.where(F.col("source") == source).select("country", "period", "generation_mwh")
+
     @cached_property
     def solar(self) -> DataFrame:
-        return prepare.renewable_monthly(self.raw.plant_output, "solar")
+        return self._feed("solar")
 
     @cached_property
     def wind(self) -> DataFrame:
-        return prepare.renewable_monthly(self.raw.plant_output, "wind")
+        return self._feed("wind")
 
     @cached_property
     def hydro(self) -> DataFrame:
@@ -67,11 +86,11 @@ class DispatchModel:
 
     @cached_property
     def renewables(self) -> DataFrame:
-        return prepare.renewables_aligned(self.solar, self.wind, self.hydro_by_country, self.countries)
+        return prepare.renewables_by_feed(self.feeds, self.hydro_by_country, self.countries)
 
     @cached_property
     def net(self) -> DataFrame:
-        return dispatch.net_demand(self.demand, self.renewables, self.countries)
+        return self._shared(dispatch.net_demand(self.demand, self.renewables, self.countries))
 
     @cached_property
     def hourly_demand(self) -> DataFrame:
@@ -88,7 +107,7 @@ class DispatchModel:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return dispatch.marginal_cost(self.params, self.scenarios)
+        return self._shared(dispatch.marginal_cost(self.params, self.scenarios))
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -98,7 +117,7 @@ class DispatchModel:
     @cached_property
     def production(self) -> DataFrame:
         """No-trade merit-order dispatch of every scenario."""
-        return dispatch.merit_order_dispatch(self.offers, self.net)
+        return self._shared(dispatch.merit_order_dispatch(self.offers, self.net))
 
     def scenario_production(self, scenario: str = ISOLATED) -> DataFrame:
         return self.production.where(F.col("scenario") == scenario)
