@@ -366,7 +366,7 @@ class TradeRun:
     """One run of the trade dispatch, written once and read by every report."""
 
     def __init__(self, spark: SparkSession, root: str, out: str | None = None):
-        self.model = DispatchModel(spark, root)
+        self.model = DispatchModel(spark, root, materialize=True)
         self.folder = _out(spark, out, "network_dispatch")
         m = self.model
         solved = network.network_dispatch(m.net, m.offers, m.edges, m.scenarios)

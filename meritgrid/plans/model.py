@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meritgrid.operators import capacity as cap
 from meritgrid.operators import dispatch, network, prepare, prices, validate
 from meritgrid.sources.tables import RawTables
+from meritgrid.workspace import run_folder
 
 # Scenario with no trade (line limit 0) that validation compares with history.
 ISOLATED = "isolated"
@@ -23,20 +24,32 @@ ISOLATED = "isolated"
 class DispatchModel:
     """Derived inputs and results of the dispatch model over one set of raw tables.
 
-    The small model-sized tables that many results share (capacity, costs,
-    net demand and the no-trade dispatch) are checkpointed into
-    ``spark.checkpoint.dir`` when first used, so each is computed once per
-    run and later plans start from files instead of re-deriving them from
-    the raw readings. Pass ``materialize=False`` to keep everything lazy.
+    With ``materialize=True`` the small model-sized tables that many results
+    share (capacity, costs, net demand and the no-trade dispatch) are written once, when first used,
+    to a run folder under ``spark.checkpoint.dir`` and read back, so each
+    is computed once per run and later plans start from files instead of
+    re-deriving them from the raw readings (this also cuts their lineage).
+    Jobs that publish many results from one run pass ``materialize=True``;
+    single-result jobs stay lazy, where one optimised plan is cheaper than
+    writing and re-reading its parts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", materialize: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, root, fmt)
         self.materialize = materialize
+        self._folder: str | None = None
+        self._count = 0
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        if not self.materialize:
+            return df
+        if self._folder is None:
+            self._folder = run_folder(self.spark, "model")
+        self._count += 1
+        path = f"{self._folder}/t{self._count}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     # Capacity and dimensions -------------------------------------------------
     @cached_property
