@@ -118,8 +118,11 @@ def country_capacity(
     cells = usable.groupBy("country", "fuel").agg(F.coalesce(total, F.lit(0.0)).alias("capacity_mw"))
     countries = usable.select("country").distinct()
     fuels = usable.select("fuel").distinct()
-    # Model dimensions: a few hundred countries and a handful of fuels.
-    grid = countries.crossJoin(F.broadcast(fuels))
+    # Every country with every fuel: the dense model grid. Both sides are
+    # distinct keys of the property sheet; no hint, so adaptive execution
+    # broadcasts the fuel list when its measured size is under the broadcast
+    # threshold and uses a shuffled product otherwise.
+    grid = countries.crossJoin(fuels)
     dense = grid.join(cells, ["country", "fuel"], "left").select(
         "country", "fuel", F.coalesce("capacity_mw", F.lit(0.0)).alias("capacity_mw")
     )

@@ -129,6 +129,8 @@ def pooled_dispatch(offers: DataFrame, net: DataFrame, regions: DataFrame) -> Da
     ``regions`` maps each country to a ``region``. Offers of one fuel in one
     region pool into one offer (they share a cost), so the result does not
     depend on how equal-cost offers are ordered.
+    ``regions`` has one row per country (three-letter codes, so at most
+    26 x 26 rows) and is broadcast.
     Columns: scenario, region, period, net_mwh, cost.
     """
     pooled_offers = (
@@ -168,8 +170,14 @@ def hourly_merit_order_dispatch(
 
     Each hour a country's offers are its capacity in MW times one hour at the
     scenario's marginal cost. The stack of offers per (scenario, country) is
-    a model-sized table, broadcast into the hourly rows; the per-hour
-    dispatch is plain arithmetic followed by a partial aggregation.
+    broadcast into the hourly rows: it has at most one row per scenario
+    (a fixed sheet), fuel with a cost (the fixed fuel sheet) and country
+    (three-letter codes, so at most 26 x 26), whatever the reading volume.
+    Broadcasting keeps the hourly rows where their aggregation left them;
+    a shuffled join would move them by country, putting a national node
+    that holds a large share of all hours, times every offer, into one task.
+    The per-hour dispatch is plain arithmetic followed by a partial
+    aggregation.
     ``hourly_net`` has country, ts, period, net_mwh.
     Columns: scenario, country, fuel, period, mwh.
     """

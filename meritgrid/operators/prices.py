@@ -97,11 +97,9 @@ def country_prices(
         .groupBy("country", "fuel")
         .agg(F.median("price").alias("own_price"))
     )
-    grid = country_codes.select("country", "continent").crossJoin(F.broadcast(fuels.select("fuel").distinct()))
+    grid = country_codes.select("country", "continent").crossJoin(fuels.select("fuel").distinct())
     continent_default = defaults.select("continent", "fuel", F.col("price").alias("default_price"))
-    priced = grid.join(own, ["country", "fuel"], "left").join(
-        F.broadcast(continent_default), ["continent", "fuel"], "left"
-    )
+    priced = grid.join(own, ["country", "fuel"], "left").join(continent_default, ["continent", "fuel"], "left")
     price = (
         F.when(F.col("fuel") == schemas.BACKSTOP, F.lit(float(backstop_price)))
         .otherwise(F.coalesce("own_price", "default_price"))

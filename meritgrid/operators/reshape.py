@@ -65,13 +65,14 @@ def period_grid(keys: DataFrame, n: int = schemas.N_PERIODS) -> DataFrame:
 def densify(dims: list[DataFrame], facts: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One row per combination of the dimension tables, with ``value`` or 0.
 
-    The dimensions are small model dimensions (countries, fuels), whose size
-    is bounded by the model, never by the volume of readings; they are
-    broadcast into the product and the facts join on their keys.
+    The dimensions are model dimensions (countries, fuels, periods), whose
+    size is set by the model, never by the volume of readings; adaptive
+    execution broadcasts each into the product when its measured size is
+    under the broadcast threshold, and the facts join on the keys.
     """
     grid = dims[0]
     for d in dims[1:]:
-        grid = grid.crossJoin(F.broadcast(d))
+        grid = grid.crossJoin(d)
     values = facts.select(*keys, F.col(value).alias("_v"))
     return grid.join(values, keys, "left").select(
         *[c for c in grid.columns], F.coalesce("_v", F.lit(0.0)).alias(value)

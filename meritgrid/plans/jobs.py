@@ -17,7 +17,7 @@ from meritgrid import schemas
 from meritgrid.operators import capacity as cap
 from meritgrid.operators import dispatch, network, prepare, prices, quality, readings, reports, validate
 from meritgrid.operators.reshape import to_wide
-from meritgrid.plans.model import ISOLATED, DispatchModel
+from meritgrid.plans.model import ALL_TABLES, ISOLATED, DispatchModel
 from meritgrid.sources.files import write_csv, write_parquet
 from meritgrid.workspace import run_folder
 
@@ -210,15 +210,20 @@ def demand_wide(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return result
 
 
-def prepare_model_inputs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def prepare_model_inputs(
+    spark: SparkSession, root: str, out: str | None = None, model: DispatchModel | None = None
+) -> DataFrame:
     """The whole preparation job: write every monthly model input.
 
-    Writes demand, capacity, prices, hydro, solar and wind as Parquet and the
-    model's wide files as headed CSV, then returns one row per written table
-    with its path and row count.
+    Writes demand, capacity, prices, hydro, solar and wind (and the aligned
+    renewables and fuel parameters) as Parquet under ``out``, and the
+    model's wide files as headed CSV under ``out/csv``; returns one row per
+    written table with its path and row count. The tables are those of one
+    materialised model, so a caller that goes on to dispatch passes the
+    same ``model`` and its later stages start from these files.
     """
-    m = DispatchModel(spark, root)
     folder = _out(spark, out, "prepare_model_inputs")
+    m = model or DispatchModel(spark, root, materialize=True, folder=folder, tables=ALL_TABLES)
     tables = {
         "demand": m.demand,
         "capacity": m.capacity,
@@ -230,19 +235,19 @@ def prepare_model_inputs(spark: SparkSession, root: str, out: str | None = None)
         "renewables": m.renewables,
         "fuel_params": m.params,
     }
-    written = {name: _publish(spark, df, f"{folder}/{name}") for name, df in tables.items()}
     write_csv(
-        to_wide(written["demand"], ["country"], "period", "demand_mwh", list(range(1, schemas.N_PERIODS + 1)), MONTH_COLUMNS),
+        to_wide(tables["demand"], ["country"], "period", "demand_mwh", list(range(1, schemas.N_PERIODS + 1)), MONTH_COLUMNS),
         f"{folder}/csv/demand", order_by=["country"],
     )
-    write_csv(to_wide(written["capacity"], ["country"], "fuel", "capacity_mw", WIDE_FUELS, fill=0.0),
+    write_csv(to_wide(tables["capacity"], ["country"], "fuel", "capacity_mw", WIDE_FUELS, fill=0.0),
               f"{folder}/csv/generator", order_by=["country"])
-    write_csv(to_wide(written["prices"], ["country"], "fuel", "price", WIDE_FUELS), f"{folder}/csv/price",
+    write_csv(to_wide(tables["prices"], ["country"], "fuel", "price", WIDE_FUELS), f"{folder}/csv/price",
               order_by=["country"])
     counts = None
-    for name, df in written.items():
+    for name, df in tables.items():
+        path = m.written.get(name, f"{folder}/{name}")
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(f"{folder}/{name}").alias("path"), "rows"
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
@@ -363,17 +368,26 @@ def duplicate_reading_report(spark: SparkSession, root: str) -> DataFrame:
 # Trade dispatch --------------------------------------------------------------
 
 class TradeRun:
-    """One run of the trade dispatch, written once and read by every report."""
+    """One run of the trade dispatch, written once and read by every report.
+
+    The solver's tagged output is written once, partitioned by kind, and the
+    production and shipment tables are written from it (partitioned by
+    scenario); the small status table is read from its own ``kind``
+    partition. ``model`` lets a caller share the model (and its written
+    inputs) with the other stages of a run.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, out: str | None = None):
-        self.model = DispatchModel(spark, root, materialize=True)
+    def __init__(
+        self, spark: SparkSession, root: str, out: str | None = None, model: DispatchModel | None = None
+    ):
+        self.model = model or DispatchModel(spark, root, materialize=True)
         self.folder = _out(spark, out, "network_dispatch")
         m = self.model
         solved = network.network_dispatch(m.net, m.offers, m.edges, m.scenarios)
         self.solved = _publish(spark, solved, f"{self.folder}/solved", ["kind"])
         self.production = _publish(spark, network.production_of(self.solved), f"{self.folder}/production", ["scenario"])
         self.shipments = _publish(spark, network.shipments_of(self.solved), f"{self.folder}/shipments", ["scenario"])
-        self.status = _publish(spark, network.status_of(self.solved), f"{self.folder}/status")
+        self.status = network.status_of(self.solved)
 
 
 def network_dispatch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -445,9 +459,11 @@ def accuracy_points(spark: SparkSession, root: str) -> DataFrame:
     return validate.accuracy_points(DispatchModel(spark, root).comparison)
 
 
-def history_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def history_validation(
+    spark: SparkSession, root: str, out: str | None = None, model: DispatchModel | None = None
+) -> DataFrame:
     """The whole validation job: compare, then write the ratio matrix and chart points."""
-    m = DispatchModel(spark, root)
+    m = model or DispatchModel(spark, root)
     folder = _out(spark, out, "history_validation")
     comparison = _publish(spark, m.comparison, f"{folder}/comparison")
     fuels = validate.history_fuels(m.raw.power_history)
@@ -463,10 +479,10 @@ def full_model_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     number of periods solved to optimality, and the no-trade cost.
     """
     folder = _out(spark, out, "full_model_run")
-    prepare_model_inputs(spark, root, f"{folder}/inputs")
-    run = TradeRun(spark, root, f"{folder}/dispatch")
-    history_validation(spark, root, f"{folder}/validation")
-    m = run.model
+    m = DispatchModel(spark, root, materialize=True, folder=f"{folder}/inputs", tables=ALL_TABLES)
+    prepare_model_inputs(spark, root, f"{folder}/inputs", model=m)
+    run = TradeRun(spark, root, f"{folder}/dispatch", model=m)
+    history_validation(spark, root, f"{folder}/validation", model=m)
     summary = run.status.groupBy("scenario").agg(
         F.sum("total_cost").alias("trade_cost"),
         F.sum("unserved_mwh").alias("unserved_mwh"),

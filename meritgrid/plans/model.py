@@ -20,35 +20,56 @@ from meritgrid.workspace import run_folder
 # Scenario with no trade (line limit 0) that validation compares with history.
 ISOLATED = "isolated"
 
+# Tables a materialised model writes by default: the ones every dispatch
+# report reads. Preparation jobs also write the monthly inputs.
+DISPATCH_TABLES = frozenset({"capacity", "net_demand", "marginal_cost", "merit_order_production"})
+INPUT_TABLES = frozenset({
+    "demand", "feeds", "solar", "wind", "hydro", "hydro_aligned", "renewables", "fuel_params", "prices",
+})
+ALL_TABLES = DISPATCH_TABLES | INPUT_TABLES
+
 
 class DispatchModel:
     """Derived inputs and results of the dispatch model over one set of raw tables.
 
-    With ``materialize=True`` the small model-sized tables that many results
-    share (capacity, costs, net demand and the no-trade dispatch) are written once, when first used,
-    to a run folder under ``spark.checkpoint.dir`` and read back, so each
-    is computed once per run and later plans start from files instead of
-    re-deriving them from the raw readings (this also cuts their lineage).
-    Jobs that publish many results from one run pass ``materialize=True``;
+    With ``materialize=True`` the model-sized tables that many results
+    share (monthly demand and renewables, capacity, prices, costs, net
+    demand and the no-trade dispatch) are written once, when first used, as
+    Parquet tables named after the attribute under ``folder`` (by default a
+    run folder under ``spark.checkpoint.dir``) and read back; ``tables``
+    names which ones (``DISPATCH_TABLES`` unless given). Each is then
+    computed once per run, the raw readings are scanned once per rollup, and
+    later plans start from files instead of re-deriving them (this also cuts
+    their lineage). Jobs that publish many results from one run pass
+    ``materialize=True`` and share one model between their stages;
     single-result jobs stay lazy, where one optimised plan is cheaper than
     writing and re-reading its parts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", materialize: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        materialize: bool = False,
+        folder: str | None = None,
+        tables: frozenset[str] = DISPATCH_TABLES,
+    ):
         self.spark = spark
         self.raw = RawTables(spark, root, fmt)
         self.materialize = materialize
-        self._folder: str | None = None
-        self._count = 0
+        self.tables = tables
+        self._folder = folder.rstrip("/") if folder else None
+        self.written: dict[str, str] = {}
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.materialize or name not in self.tables:
             return df
         if self._folder is None:
             self._folder = run_folder(self.spark, "model")
-        self._count += 1
-        path = f"{self._folder}/t{self._count}"
+        path = f"{self._folder}/{name}"
         df.write.mode("overwrite").parquet(path)
+        self.written[name] = path
         return self.spark.read.parquet(path).select(*df.columns)
 
     # Capacity and dimensions -------------------------------------------------
@@ -58,7 +79,7 @@ class DispatchModel:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return self._shared(cap.country_capacity(self.plants))
+        return self._shared(cap.country_capacity(self.plants), "capacity")
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -71,39 +92,39 @@ class DispatchModel:
     # Demand and renewables ---------------------------------------------------
     @cached_property
     def demand(self) -> DataFrame:
-        return prepare.demand_monthly(self.raw.load_readings, self.countries)
+        return self._shared(prepare.demand_monthly(self.raw.load_readings, self.countries), "demand")
 
     @cached_property
     def feeds(self) -> DataFrame:
         """Solar and wind per source, country and period, from one pass over plant output."""
-        return prepare.renewable_monthly_by_source(self.raw.plant_output)
+        return self._shared(prepare.renewable_monthly_by_source(self.raw.plant_output), "feeds")
 
     def _feed(self, source: str) -> DataFrame:
         return self.feeds.where(F.col("source") == source).select("country", "period", "generation_mwh")
 
     @cached_property
     def solar(self) -> DataFrame:
-        return self._feed("solar")
+        return self._shared(self._feed("solar"), "solar")
 
     @cached_property
     def wind(self) -> DataFrame:
-        return self._feed("wind")
+        return self._shared(self._feed("wind"), "wind")
 
     @cached_property
     def hydro(self) -> DataFrame:
-        return prepare.hydro_monthly(self.raw.hydro_profiles)
+        return self._shared(prepare.hydro_monthly(self.raw.hydro_profiles), "hydro")
 
     @cached_property
     def hydro_by_country(self) -> DataFrame:
-        return prepare.hydro_aligned(self.hydro, self.countries)
+        return self._shared(prepare.hydro_aligned(self.hydro, self.countries), "hydro_aligned")
 
     @cached_property
     def renewables(self) -> DataFrame:
-        return prepare.renewables_by_feed(self.feeds, self.hydro_by_country, self.countries)
+        return self._shared(prepare.renewables_by_feed(self.feeds, self.hydro_by_country, self.countries), "renewables")
 
     @cached_property
     def net(self) -> DataFrame:
-        return self._shared(dispatch.net_demand(self.demand, self.renewables, self.countries))
+        return self._shared(dispatch.net_demand(self.demand, self.renewables, self.countries), "net_demand")
 
     @cached_property
     def hourly_demand(self) -> DataFrame:
@@ -112,7 +133,7 @@ class DispatchModel:
     # Costs and offers --------------------------------------------------------
     @cached_property
     def params(self) -> DataFrame:
-        return dispatch.fuel_params(self.raw.fuel_costs)
+        return self._shared(dispatch.fuel_params(self.raw.fuel_costs), "fuel_params")
 
     @cached_property
     def scenarios(self) -> DataFrame:
@@ -120,7 +141,7 @@ class DispatchModel:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return self._shared(dispatch.marginal_cost(self.params, self.scenarios))
+        return self._shared(dispatch.marginal_cost(self.params, self.scenarios), "marginal_cost")
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -130,7 +151,7 @@ class DispatchModel:
     @cached_property
     def production(self) -> DataFrame:
         """No-trade merit-order dispatch of every scenario."""
-        return self._shared(dispatch.merit_order_dispatch(self.offers, self.net))
+        return self._shared(dispatch.merit_order_dispatch(self.offers, self.net), "merit_order_production")
 
     def scenario_production(self, scenario: str = ISOLATED) -> DataFrame:
         return self.production.where(F.col("scenario") == scenario)
@@ -154,9 +175,10 @@ class DispatchModel:
 
     @cached_property
     def country_prices(self) -> DataFrame:
-        return prices.country_prices(
+        priced = prices.country_prices(
             self.raw.country_codes, self.capacity.select("fuel"), self.quotes, self.continent_prices
         )
+        return self._shared(priced, "prices")
 
     # Validation --------------------------------------------------------------
     @cached_property

@@ -64,6 +64,10 @@ def monthly_demand_updates(readings: DataFrame, countries: DataFrame) -> DataFra
     parsed = parse_load_readings(readings)
     valid = parsed.where(F.col("ts").isNotNull() & F.col("mwh").isNotNull() & F.col("state").isNull())
     distinct = valid.select("reading_id", "country", "period", "mwh").dropDuplicates(["reading_id"])
+    # Streaming runs without adaptive execution, so the model's country list
+    # is broadcast explicitly: it is one row per country code (three-letter
+    # codes, so at most 26 x 26 rows), and the stream is never reshuffled by
+    # country, where one national node holds a large share of the rows.
     modelled = distinct.join(F.broadcast(countries.select("country")), "country", "left_semi")
     return modelled.groupBy("country", "period").agg(F.sum("mwh").alias("demand_mwh"))
 

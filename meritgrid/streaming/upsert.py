@@ -83,6 +83,8 @@ def new_national_readings(readings: DataFrame, countries: DataFrame) -> DataFram
     parsed = parse_load_readings(readings)
     valid = parsed.where(F.col("ts").isNotNull() & F.col("mwh").isNotNull() & F.col("state").isNull())
     distinct = valid.select("reading_id", "country", "period", "mwh").dropDuplicates(["reading_id"])
+    # One row per country code (at most 26 x 26), broadcast so the batch is
+    # never reshuffled by country; see monthly_demand_updates.
     return distinct.join(F.broadcast(countries.select("country")), "country", "left_semi")
 
 
