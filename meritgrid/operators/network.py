@@ -120,6 +120,8 @@ def solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
         shipped = flow / k
         rows.append(("shipment", scenario, period, src, dst, shipped, shipped * unit, None))
         total += shipped * unit
+    for node, price in zip(nodes, result.prices):
+        rows.append(("price", scenario, period, node, None, None, price, None))
     rows.append(("status", scenario, period, None, None, result.total_need - result.served, total, result.status))
     return pd.DataFrame(rows, columns=[f.name for f in SOLVED.fields])
 
@@ -129,9 +131,11 @@ def network_dispatch(net: DataFrame, offers: DataFrame, edges: DataFrame, scenar
 
     Returns tagged rows: ``production`` (node = country, other = fuel),
     ``shipment`` (node = src, other = dst; mwh is the shipment before the line
-    multiplier) and one ``status`` row per group (mwh = unserved energy,
-    cost = the group's least total cost, status = ``optimal`` or
-    ``unserved``). Persist the result (it feeds several tables).
+    multiplier), ``price`` (node = country, cost = the marginal price: what
+    one more MWh of demand there would add to the least cost) and one
+    ``status`` row per group (mwh = unserved energy, cost = the group's
+    least total cost, status = ``optimal`` or ``unserved``). Persist the
+    result (it feeds several tables).
     """
     tagged = _tagged_inputs(net, offers, edges, scenarios)
     return tagged.groupBy("scenario", "period").applyInPandas(solve_group, SOLVED)
@@ -151,6 +155,13 @@ def shipments_of(solved: DataFrame) -> DataFrame:
     )
 
 
+def prices_of(solved: DataFrame) -> DataFrame:
+    """Marginal price per node: scenario, country, period, price_per_mwh."""
+    return solved.where(F.col("kind") == "price").select(
+        "scenario", F.col("node").alias("country"), "period", F.col("cost").alias("price_per_mwh")
+    )
+
+
 def status_of(solved: DataFrame) -> DataFrame:
     """Solver status per scenario and period: scenario, period, status, unserved_mwh, total_cost."""
     return solved.where(F.col("kind") == "status").select(

@@ -119,6 +119,32 @@ def node_balance(
     )
 
 
+def trade_flows_annual(shipments: DataFrame, edges: DataFrame) -> DataFrame:
+    """Energy delivered each way between two countries over the year, and the net.
+
+    Each unordered pair appears once, as (country_a, country_b) with
+    country_a < country_b; a shipment delivers its MWh times the line
+    multiplier. One grouped aggregation over the shipments, whose size is
+    set by lines and periods.
+    Columns: scenario, country_a, country_b, a_to_b_mwh, b_to_a_mwh,
+    net_export_mwh (a_to_b - b_to_a, exports of country_a).
+    """
+    lines = shipments.join(F.broadcast(edges.select("src", "dst", "line")), ["src", "dst"], "inner")
+    delivered = F.col("mwh") * F.col("line")
+    paired = lines.select(
+        "scenario",
+        F.least("src", "dst").alias("country_a"),
+        F.greatest("src", "dst").alias("country_b"),
+        (F.col("src") < F.col("dst")).alias("_a_sends"),
+        delivered.alias("_mwh"),
+    )
+    sums = paired.groupBy("scenario", "country_a", "country_b").agg(
+        F.sum(F.when(F.col("_a_sends"), F.col("_mwh")).otherwise(F.lit(0.0))).alias("a_to_b_mwh"),
+        F.sum(F.when(~F.col("_a_sends"), F.col("_mwh")).otherwise(F.lit(0.0))).alias("b_to_a_mwh"),
+    )
+    return sums.withColumn("net_export_mwh", F.col("a_to_b_mwh") - F.col("b_to_a_mwh"))
+
+
 def capacity_check(production: DataFrame, offers: DataFrame) -> DataFrame:
     """Every dispatched amount against its offer: never negative, never above capacity.
 

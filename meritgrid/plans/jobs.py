@@ -426,6 +426,32 @@ def shipment_matrix(spark: SparkSession, root: str, out: str | None = None) -> D
     return reports.shipment_matrix(run.shipments, countries)
 
 
+def trade_node_balance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Energy balance of the trade dispatch per scenario, country and period.
+
+    As ``node_balance``, with inflow and outflow the delivered shipments
+    (MWh times the line multiplier); a negative surplus marks unmet demand.
+    """
+    run = TradeRun(spark, root, out)
+    m = run.model
+    return reports.node_balance(run.production, m.net, m.scenarios, run.shipments, m.edges)
+
+
+def trade_flows_annual(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Annual energy exchanged per country pair and scenario in the trade dispatch, with the net."""
+    run = TradeRun(spark, root, out)
+    return reports.trade_flows_annual(run.shipments, run.model.edges)
+
+
+def marginal_price(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Marginal price of energy per scenario, country and period in the trade dispatch.
+
+    The cost of serving one more MWh of demand in that country and month,
+    given the least-cost dispatch with trade: the price zones of the model.
+    """
+    return network.prices_of(TradeRun(spark, root, out).solved)
+
+
 def line_limit_sensitivity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Least cost with trade against the no-trade cost, per scenario."""
     run = TradeRun(spark, root, out)

@@ -236,6 +236,26 @@ def test_network_dispatch_hand_case(spark, limit, total):
     assert not any(r.violated for r in reports.line_check(shipments, scen).collect())
 
 
+@pytest.mark.parametrize("limit, expected", [(0, {"A": 40.0, "B": 1e6, "C": 0.0}), (20, {"A": 40.0, "B": 1e6, "C": 39.0})])
+def test_network_prices_hand_case(spark, limit, expected):
+    # With the line A-B full, B can only add backstop energy; C's export to A
+    # can shrink by one MWh for A's gas (40) less the saved line cost (1).
+    net, offers, edges, scen, _ = _dispatch_case(spark, limit)
+    solved = network.network_dispatch(net, offers, edges, scen)
+    got = {r.country: r.price_per_mwh for r in network.prices_of(solved).collect()}
+    assert got.keys() == expected.keys()
+    for country, price in expected.items():
+        assert math.isclose(got[country], price, abs_tol=1e-9), (country, got[country])
+
+
+def test_trade_flows_annual_hand_case(spark):
+    net, offers, edges, scen, _ = _dispatch_case(spark, 20)
+    shipments = network.shipments_of(network.network_dispatch(net, offers, edges, scen))
+    got = {(r.country_a, r.country_b): (r.a_to_b_mwh, r.b_to_a_mwh, r.net_export_mwh)
+           for r in reports.trade_flows_annual(shipments, edges).collect()}
+    assert got == {("A", "B"): (20.0, 0.0, 20.0), ("A", "C"): (0.0, 15.0, -15.0)}
+
+
 def test_compare_to_history_hand_case(spark):
     fuels = schemas.FUELS + [schemas.BACKSTOP]
     hist = dict.fromkeys(fuels, 0.0)
