@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from meritgrid import schemas
 from meritgrid.operators.readings import parse_plant_output
-from meritgrid.streaming.demand import StreamPaths, read_landing, use_disk_backed_state
+from meritgrid.streaming.demand import StreamPaths, distinct_readings, read_landing, use_disk_backed_state
 
 
-def hourly_state(readings: DataFrame) -> DataFrame:
+def hourly_state(readings: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Streaming aggregate per feed, hour and country, with a missing-reading flag."""
     parsed = parse_plant_output(readings).where(F.col("ts").isNotNull())
-    distinct = parsed.select("reading_id", "source", "ts", "period", "country", "mwh").dropDuplicates(["reading_id"])
+    distinct = distinct_readings(
+        parsed.select("reading_id", "source", "ts", "period", "country", "mwh", "received_at"), dedup_within
+    ).drop("received_at")
     return distinct.groupBy("source", "ts", "period", "country").agg(
         F.sum("mwh").alias("mwh"), F.max(F.col("mwh").isNull()).alias("has_missing")
     )
@@ -34,15 +36,24 @@ def monthly_from_hours(hours: DataFrame) -> DataFrame:
     return complete.groupBy("source", "country", "period").agg(F.sum("mwh").alias("generation_mwh"))
 
 
-def run_renewable_stream(spark: SparkSession, landing: str, paths: StreamPaths, files_per_batch: int | None = None) -> None:
-    """Process every file now in ``landing`` and stop; call again to resume."""
+def run_renewable_stream(
+    spark: SparkSession,
+    landing: str,
+    paths: StreamPaths,
+    files_per_batch: int | None = None,
+    dedup_within: str | None = None,
+) -> None:
+    """Process every file now in ``landing`` and stop; call again to resume.
+
+    ``dedup_within`` bounds the dedup state (see ``distinct_readings``).
+    """
     use_disk_backed_state(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         monthly_from_hours(batch).write.mode("overwrite").parquet(paths.result)
 
     query = (
-        hourly_state(read_landing(spark, landing, schemas.PLANT_OUTPUT, files_per_batch))
+        hourly_state(read_landing(spark, landing, schemas.PLANT_OUTPUT, files_per_batch), dedup_within)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{paths.checkpoint}/renewables")
         .foreachBatch(publish)

@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from meritgrid import schemas
 from meritgrid.operators.readings import parse_load_readings
-from meritgrid.streaming.demand import read_landing, use_disk_backed_state
+from meritgrid.streaming.demand import distinct_readings, read_landing, use_disk_backed_state
 
 MONTHLY_SCHEMA = "country string, period int, demand_mwh double"
 
@@ -78,11 +78,13 @@ class MonthlyDemandStore:
         return True
 
 
-def new_national_readings(readings: DataFrame, countries: DataFrame) -> DataFrame:
+def new_national_readings(readings: DataFrame, countries: DataFrame, dedup_within: str | None = None) -> DataFrame:
     """Valid national readings of modelled countries, each reading id once over the stream."""
     parsed = parse_load_readings(readings)
     valid = parsed.where(F.col("ts").isNotNull() & F.col("mwh").isNotNull() & F.col("state").isNull())
-    distinct = valid.select("reading_id", "country", "period", "mwh").dropDuplicates(["reading_id"])
+    distinct = distinct_readings(
+        valid.select("reading_id", "country", "period", "mwh", "received_at"), dedup_within
+    ).drop("received_at")
     # One row per country code (at most 26 x 26), broadcast so the batch is
     # never reshuffled by country; see monthly_demand_updates.
     return distinct.join(F.broadcast(countries.select("country")), "country", "left_semi")
@@ -95,11 +97,17 @@ def run_upsert_stream(
     store: MonthlyDemandStore,
     checkpoint: str,
     files_per_batch: int | None = None,
+    dedup_within: str | None = None,
 ) -> None:
-    """Merge every batch now in ``landing`` into ``store`` and stop; call again to resume."""
+    """Merge every batch now in ``landing`` into ``store`` and stop; call again to resume.
+
+    ``dedup_within`` bounds the dedup state (see ``distinct_readings``).
+    """
     use_disk_backed_state(spark)
     query = (
-        new_national_readings(read_landing(spark, landing, schemas.LOAD_READINGS, files_per_batch), countries)
+        new_national_readings(
+            read_landing(spark, landing, schemas.LOAD_READINGS, files_per_batch), countries, dedup_within
+        )
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: store.merge(batch, batch_id))

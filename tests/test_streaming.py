@@ -102,3 +102,43 @@ def test_renewable_stream_drops_hours_when_a_null_arrives_late(spark):
     assert final == {("solar", "AAA"): 5.0, ("wind", "AAA"): 8.0}
     raw = spark.createDataFrame(PLANT_FIRST + PLANT_SECOND, schemas.PLANT_OUTPUT)
     assert final[("solar", "AAA")] == prepare.renewable_monthly(raw, "solar").first().generation_mwh
+
+
+def test_bounded_dedup_state_matches_batch_for_ordered_arrivals(spark):
+    # Arrival times only grow from batch to batch, so a 30-day dedup window
+    # gives the exact answer while letting old ids leave the state.
+    folder = _folder()
+    landing = os.path.join(folder, "landing")
+    countries = spark.createDataFrame([("AAA",), ("BBB",)], "country string")
+    paths = StreamPaths(os.path.join(folder, "job"))
+    spark.createDataFrame(LOAD_FIRST, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
+    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
+    spark.createDataFrame(LOAD_SECOND, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
+    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
+    batch = prepare.demand_monthly(spark.createDataFrame(LOAD_FIRST + LOAD_SECOND, schemas.LOAD_READINGS), countries)
+    assert_same_rows(published_demand(spark, paths).collect(), batch.collect())
+    # A copy of reading 1 landing after its id left the state is behind the
+    # watermark (it repeats the first arrival time), so it is not counted again.
+    spark.createDataFrame([LOAD_FIRST[0]], schemas.LOAD_READINGS).write.mode("append").parquet(landing)
+    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
+    assert_same_rows(published_demand(spark, paths).collect(), batch.collect())
+
+
+def test_bounded_dedup_state_in_renewables_and_upsert(spark):
+    folder = _folder()
+    landing = os.path.join(folder, "plant")
+    paths = StreamPaths(os.path.join(folder, "job"))
+    for rows in (PLANT_FIRST, PLANT_SECOND):
+        spark.createDataFrame(rows, schemas.PLANT_OUTPUT).write.mode("append").parquet(landing)
+        run_renewable_stream(spark, landing, paths, dedup_within="1 day")
+    final = {(r.source, r.country): r.generation_mwh for r in published_renewables(spark, paths).collect()}
+    assert final == {("solar", "AAA"): 5.0, ("wind", "AAA"): 8.0}
+
+    load = os.path.join(folder, "load")
+    countries = spark.createDataFrame([("AAA",), ("BBB",)], "country string")
+    store = MonthlyDemandStore(spark, os.path.join(folder, "store"))
+    for rows in (LOAD_FIRST, LOAD_SECOND):
+        spark.createDataFrame(rows, schemas.LOAD_READINGS).write.mode("append").parquet(load)
+        run_upsert_stream(spark, load, countries, store, os.path.join(folder, "ckpt"), dedup_within="30 days")
+    batch = prepare.demand_monthly(spark.createDataFrame(LOAD_FIRST + LOAD_SECOND, schemas.LOAD_READINGS), countries)
+    assert_same_rows(store.current().collect(), batch.collect())
