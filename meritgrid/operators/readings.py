@@ -8,7 +8,7 @@ deduplication shuffle, which then moves only the narrow projected columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.functions import name_place, node_parts, reading_time, utc_month
@@ -61,12 +61,32 @@ def quarantined_load_readings(raw: DataFrame) -> DataFrame:
     ``bad_datetime`` wins over ``null_mwh`` when a row has both faults.
     Columns: reading_id, node, datetime, reason.
     """
-    ts = reading_time("datetime")
-    reason = F.when(ts.isNull(), F.lit("bad_datetime")).when(F.col("mwh").isNull(), F.lit("null_mwh"))
-    rejected = raw.select("reading_id", "node", "datetime", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return one_per_reading(rejected)
+    rejected = parse_load_readings(raw).select(*LOAD_QUARANTINE_COLUMNS[:-1], _load_reason().alias("reason"))
+    return one_per_reading(rejected.where(F.col("reason").isNotNull()))
+
+
+LOAD_CLEAN_COLUMNS = [
+    "reading_id", "meter_id", "ts", "period", "continent", "country", "state", "node", "mwh", "received_at",
+]
+LOAD_QUARANTINE_COLUMNS = ["reading_id", "node", "datetime", "reason"]
+
+
+def _load_reason() -> Column:
+    return F.when(F.col("ts").isNull(), F.lit("bad_datetime")).when(F.col("mwh").isNull(), F.lit("null_mwh"))
+
+
+def checked_load_readings(raw: DataFrame) -> DataFrame:
+    """Every distinct reading once, parsed, with its outcome and rejection reason.
+
+    ``outcome`` is ``clean`` or ``quarantine``; ``reason`` is null for clean
+    rows. One scan, one parse and one deduplication shuffle serve both the
+    clean table and the quarantine: an ingestion job writes this once,
+    partitioned by outcome, instead of reading the raw table twice.
+    Columns: the clean columns, then datetime (as read), reason, outcome.
+    """
+    tagged = parse_load_readings(raw).withColumn("reason", _load_reason())
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return one_per_reading(tagged.withColumn("outcome", outcome))
 
 
 def national_load(readings: DataFrame) -> DataFrame:
@@ -103,6 +123,25 @@ def valid_plant_output(raw: DataFrame) -> DataFrame:
     return one_per_reading(parsed.drop("datetime"))
 
 
+PLANT_CLEAN_COLUMNS = [
+    "reading_id", "source", "ts", "period", "asset", "country", "tech", "plant", "mwh", "received_at",
+]
+PLANT_QUARANTINE_COLUMNS = ["reading_id", "source", "asset", "datetime", "reason"]
+
+
+def checked_plant_output(raw: DataFrame) -> DataFrame:
+    """Every distinct plant reading once, parsed, with its outcome and rejection reason.
+
+    As ``checked_load_readings``: only an unparseable time rejects a plant
+    reading (a null ``mwh`` is kept for the rollups to judge).
+    Columns: the clean columns, then datetime (as read), reason, outcome.
+    """
+    parsed = parse_plant_output(raw)
+    reason = F.when(F.col("ts").isNull(), F.lit("bad_datetime"))
+    outcome = F.when(F.col("ts").isNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
+    return one_per_reading(parsed.withColumn("reason", reason).withColumn("outcome", outcome))
+
+
 def quarantined_plant_output(raw: DataFrame) -> DataFrame:
     """Distinct plant readings whose time does not parse.
 

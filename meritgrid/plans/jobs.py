@@ -127,15 +127,26 @@ def country_prices_wide(spark: SparkSession, root: str, out: str | None = None)
 
 # Readings and monthly inputs -------------------------------------------------
 
+def _ingest(spark: SparkSession, checked: DataFrame, folder: str, clean_cols: list[str],
+            quarantine_cols: list[str], partition_by: list[str]) -> DataFrame:
+    """Write checked readings once, partitioned by outcome, and return the clean table.
+
+    Under ``folder/readings`` the ``outcome=clean`` folder is the clean table
+    (partitioned further by ``partition_by``) and ``outcome=quarantine``
+    holds the rejected readings with their reason.
+    """
+    path = f"{folder}/readings"
+    columns = list(dict.fromkeys(clean_cols + quarantine_cols)) + ["outcome"]
+    write_parquet(checked.select(*columns), path, partition_by=["outcome"] + partition_by)
+    return spark.read.parquet(f"{path}/outcome=clean").select(*clean_cols)
+
+
 def ingest_load_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean long table of meter readings, plus a quarantine of rejected ones."""
+    """Clean long table of meter readings, plus a quarantine of rejected ones, from one pass."""
     raw = DispatchModel(spark, root).raw.load_readings
     folder = _out(spark, out, "ingest_load_readings")
-    write_parquet(readings.quarantined_load_readings(raw), f"{folder}/quarantine")
-    clean = readings.valid_load_readings(raw).select(
-        "reading_id", "meter_id", "ts", "period", "continent", "country", "state", "node", "mwh", "received_at"
-    )
-    return _publish(spark, clean, f"{folder}/clean", partition_by=["period"])
+    return _ingest(spark, readings.checked_load_readings(raw), folder, readings.LOAD_CLEAN_COLUMNS,
+                   readings.LOAD_QUARANTINE_COLUMNS, ["period"])
 
 
 def load_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -143,14 +154,11 @@ def load_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_plant_output(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean long table of plant readings, plus a quarantine of unparseable ones."""
+    """Clean long table of plant readings, plus a quarantine of unparseable ones, from one pass."""
     raw = DispatchModel(spark, root).raw.plant_output
     folder = _out(spark, out, "ingest_plant_output")
-    write_parquet(readings.quarantined_plant_output(raw), f"{folder}/quarantine")
-    clean = readings.valid_plant_output(raw).select(
-        "reading_id", "source", "ts", "period", "asset", "country", "tech", "plant", "mwh", "received_at"
-    )
-    return _publish(spark, clean, f"{folder}/clean", partition_by=["source", "period"])
+    return _ingest(spark, readings.checked_plant_output(raw), folder, readings.PLANT_CLEAN_COLUMNS,
+                   readings.PLANT_QUARANTINE_COLUMNS, ["source", "period"])
 
 
 def demand_monthly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
