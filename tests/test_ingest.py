@@ -38,3 +38,22 @@ def test_plant_ingestion_splits_every_reading_once(spark, data_dir, folder, tmp_
     assert_same_rows(quarantine.collect(), readings.quarantined_plant_output(raw).collect())
     ids = [r.reading_id for r in clean.select("reading_id").union(quarantine.select("reading_id")).collect()]
     assert len(ids) == len(set(ids)) == raw.select("reading_id").distinct().count()
+
+
+def test_full_run_shares_its_inputs_between_stages(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "run")
+    summary = {r.scenario: r for r in jobs.full_model_run(spark, root, out).collect()}
+    # Every stage published its tables under the run folder.
+    for table in ("inputs/demand", "inputs/capacity", "inputs/net_demand", "inputs/merit_order_production",
+                  "dispatch/production", "dispatch/shipments", "validation/comparison"):
+        assert spark.read.parquet(f"{out}/{table}").columns, table
+    for table in ("inputs/csv/demand", "inputs/csv/generator", "validation/ratio_matrix", "validation/accuracy_points"):
+        assert spark.read.option("header", True).csv(f"{out}/{table}").columns, table
+    trade = {r.scenario: r.total_cost for r in jobs.network_dispatch_cost(spark, root, str(tmp_path / "alone")).collect()}
+    isolated = {r.scenario: r.total_cost for r in jobs.system_cost(spark, root).collect()}
+    assert summary.keys() == trade.keys() == isolated.keys()
+    for scenario, row in summary.items():
+        assert row.trade_cost == pytest.approx(trade[scenario], rel=1e-12)
+        assert row.isolated_cost == pytest.approx(isolated[scenario], rel=1e-12)
+        assert row.trade_cost <= row.isolated_cost * (1 + 1e-12)
