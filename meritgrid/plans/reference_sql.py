@@ -286,6 +286,89 @@ SELECT asset, reason FROM (
   GROUP BY child_object
 ) WHERE reason IS NOT NULL"""
 
+_HOURLY = """
+hourly AS (
+  SELECT country, ts, period, sum(mwh) AS demand_mwh
+  FROM (SELECT DISTINCT reading_id, country, ts, period, mwh FROM load_parsed
+        WHERE ts IS NOT NULL AND mwh IS NOT NULL AND state IS NULL)
+  GROUP BY ALL
+),
+peaks AS (
+  SELECT h.country, h.period, p.peak_mwh, min(h.ts) AS peak_ts, p.hours
+  FROM hourly h JOIN (SELECT country, period, max(demand_mwh) AS peak_mwh, count(*) AS hours
+                      FROM hourly GROUP BY ALL) p
+    ON p.country = h.country AND p.period = h.period AND h.demand_mwh = p.peak_mwh
+  GROUP BY h.country, h.period, p.peak_mwh, p.hours
+)"""
+
+# Distinct readings with a parsed time, their delay in hours and whether it exceeds 24 hours.
+_TIMED = """
+timed AS (
+  SELECT DISTINCT reading_id, meter_id, node, period,
+         (epoch_us(received_at) - epoch_us(ts)) / 3.6e9 AS delay_hours
+  FROM load_parsed WHERE ts IS NOT NULL
+)"""
+
+PEAK_DEMAND_MONTHLY = _with(_LOAD, _HOURLY) + " SELECT country, period, peak_mwh, peak_ts, hours FROM peaks"
+
+CAPACITY_ADEQUACY = _with(_LOAD, _HOURLY, _CAPACITY) + """
+SELECT f.country, p.period, f.firm_mw, p.peak_mwh,
+       CASE WHEN p.peak_mwh <> 0 THEN f.firm_mw / p.peak_mwh - 1.0 END AS margin,
+       f.firm_mw < p.peak_mwh AS short
+FROM (SELECT country, sum(capacity_mw) AS firm_mw FROM capacity WHERE fuel <> 'imports' GROUP BY country) f
+JOIN peaks p ON p.country = f.country"""
+
+LATE_READING_REPORT = _with(_LOAD, _TIMED) + """
+SELECT node, period, count(DISTINCT reading_id) AS n_late, max(delay_hours) AS max_delay_hours
+FROM timed WHERE delay_hours > 24.0 GROUP BY node, period"""
+
+METER_COVERAGE = _with(_LOAD, _TIMED) + """
+SELECT node, period, count(DISTINCT meter_id) AS n_meters, count(DISTINCT reading_id) AS n_readings,
+       count(DISTINCT reading_id) FILTER (WHERE delay_hours > 24.0) AS n_late
+FROM timed GROUP BY node, period"""
+
+HYDRO_ALIGNED = _with(_CAPACITY, _HYDRO) + """
+SELECT c.country, p.period, coalesce(h.generation_mwh, 0.0) AS generation_mwh
+FROM countries c CROSS JOIN periods p
+LEFT JOIN hydro h ON h.place = c.country AND h.period = p.period"""
+
+NODE_BALANCE = _MODEL + """
+SELECT s.scenario, n.country, n.period, coalesce(g.generated, 0.0) AS generated, 0.0 AS inflow, 0.0 AS outflow,
+       coalesce(g.generated, 0.0) - n.net_mwh AS surplus,
+       coalesce(g.generated, 0.0) - n.net_mwh < -1e-6 * greatest(1.0, abs(n.net_mwh)) AS violated
+FROM scenario_params s CROSS JOIN net n
+LEFT JOIN (SELECT scenario, country, period, sum(mwh) AS generated FROM dispatch GROUP BY ALL) g
+  ON g.scenario = s.scenario AND g.country = n.country AND g.period = n.period"""
+
+UNSERVED_ENERGY = _MODEL + """
+SELECT d.scenario, d.country, d.period, d.mwh AS unserved_mwh,
+       CASE WHEN n.net_mwh <> 0 THEN d.mwh / n.net_mwh END AS share
+FROM dispatch d JOIN net n ON n.country = d.country AND n.period = d.period
+WHERE d.fuel = 'imports' AND d.mwh > 0"""
+
+EMISSION_INTENSITY = _MODEL + """
+SELECT scenario, country, mwh, kg_co2, CASE WHEN mwh <> 0 THEN kg_co2 / mwh END AS kg_per_mwh
+FROM (SELECT d.scenario, d.country, sum(d.mwh) AS mwh, sum(d.mwh * k.kg_co2_per_mwh) AS kg_co2
+      FROM dispatch d JOIN costs k ON k.scenario = d.scenario AND k.fuel = d.fuel
+      WHERE d.fuel <> 'imports' GROUP BY d.scenario, d.country)"""
+
+COMPARE_TO_HISTORY = _MODEL + """,
+history AS (SELECT DISTINCT * FROM power_history),
+hist AS (
+  SELECT iso AS country, year, fuel, historical
+  FROM history UNPIVOT INCLUDE NULLS (historical FOR fuel IN (
+    Bio, Coa, Cog, Csp, Gas, Geo, Hyd, Nuc, Oil, Oth, Pet, Sto, Was, Wav, Wof, imports))
+),
+annual AS (SELECT country, fuel, sum(mwh) AS modelled FROM dispatch WHERE scenario = 'isolated' GROUP BY ALL)
+SELECT h.country, h.year, h.fuel, h.historical, a.modelled,
+       CASE WHEN h.historical IS NULL OR a.modelled IS NULL THEN NULL
+            WHEN h.historical = 0 AND a.modelled > 0 THEN 'inf'::DOUBLE
+            WHEN h.historical = 0 AND a.modelled < 0 THEN '-inf'::DOUBLE
+            WHEN h.historical = 0 THEN 'nan'::DOUBLE
+            ELSE a.modelled / h.historical END AS ratio
+FROM hist h LEFT JOIN annual a ON a.country = h.country AND a.fuel = h.fuel
+WHERE NOT coalesce(h.historical = 0 AND coalesce(a.modelled, 0.0) = 0, false)"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
@@ -315,4 +398,13 @@ BY_QUERY = {
     "duplicate_reading_report": DUPLICATE_READING_REPORT,
     "price_quotes": PRICE_QUOTES,
     "property_sheet_issues": PROPERTY_SHEET_ISSUES,
+    "peak_demand_monthly": PEAK_DEMAND_MONTHLY,
+    "capacity_adequacy": CAPACITY_ADEQUACY,
+    "late_reading_report": LATE_READING_REPORT,
+    "meter_coverage": METER_COVERAGE,
+    "hydro_aligned": HYDRO_ALIGNED,
+    "node_balance": NODE_BALANCE,
+    "unserved_energy": UNSERVED_ENERGY,
+    "emission_intensity": EMISSION_INTENSITY,
+    "compare_to_history": COMPARE_TO_HISTORY,
 }
