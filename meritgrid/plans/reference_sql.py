@@ -369,6 +369,63 @@ SELECT h.country, h.year, h.fuel, h.historical, a.modelled,
 FROM hist h LEFT JOIN annual a ON a.country = h.country AND a.fuel = h.fuel
 WHERE NOT coalesce(h.historical = 0 AND coalesce(a.modelled, 0.0) = 0, false)"""
 
+ASSET_ATTRIBUTES = """
+SELECT asset, string_split(place, '-')[1] AS country,
+       CASE WHEN contains(place, '-') THEN substr(place, strpos(place, '-') + 1) END AS state,
+       parts[2] AS fuel,
+       CASE WHEN len(parts) >= 3 THEN array_to_string(parts[3:], '_') END AS plant
+FROM (SELECT asset, parts, parts[1] AS place
+      FROM (SELECT DISTINCT child_object AS asset, string_split(child_object, '_') AS parts
+            FROM asset_properties WHERE child_class = 'Generator'))"""
+
+COUNTRY_CAPACITY_SKIP_NULLS = _with(_CAPACITY) + """,
+known AS (SELECT country, fuel, sum(capacity_mw) AS cap FROM dispatchable GROUP BY ALL)
+SELECT c.country, f.fuel, coalesce(k.cap, 0.0) AS capacity_mw
+FROM (SELECT DISTINCT country FROM dispatchable) c
+CROSS JOIN (SELECT DISTINCT fuel FROM dispatchable) f
+LEFT JOIN known k ON k.country = c.country AND k.fuel = f.fuel
+UNION ALL
+SELECT DISTINCT country, 'imports', 1e8 FROM dispatchable"""
+
+MODEL_DIMENSIONS = _with(_CAPACITY) + """
+SELECT count(DISTINCT country) AS n_countries, count(DISTINCT fuel) AS n_fuels, 12 AS n_periods FROM capacity"""
+
+_PRICES = """
+quotes AS (""" + PRICE_QUOTES + """),
+sheet_quotes AS (
+  SELECT * FROM quotes
+  WHERE fuel IN ('Bio', 'Coa', 'Cog', 'Csp', 'Gas', 'Geo', 'Hyd', 'Nuc', 'Oil', 'Oth', 'Pet', 'Sto', 'Was', 'Wav', 'Wof')
+),
+oil AS (
+  SELECT continent, fuel, median(price) AS price FROM sheet_quotes
+  WHERE fuel = 'Oil' AND country <> 'default' GROUP BY ALL
+),
+named_defaults AS (
+  SELECT k.abbrev AS continent, q.fuel, median(q.price) AS price
+  FROM sheet_quotes q JOIN continent_codes k ON k.continent = q.continent
+  WHERE q.country = 'default' GROUP BY ALL
+),
+continent_price AS (
+  SELECT * FROM oil
+  UNION ALL
+  SELECT * FROM named_defaults d
+  WHERE NOT EXISTS (SELECT 1 FROM oil o WHERE o.continent = d.continent AND o.fuel = d.fuel)
+)"""
+
+CONTINENT_PRICES = "WITH " + _PRICES + " SELECT continent, fuel, price FROM continent_price"
+
+COUNTRY_PRICES = _with(_CAPACITY) + "," + _PRICES + """,
+own AS (
+  SELECT country, fuel, median(price) AS price
+  FROM (SELECT DISTINCT country, fuel, price FROM quotes WHERE country <> 'default') GROUP BY ALL
+)
+SELECT c.country, f.fuel,
+       CASE WHEN f.fuel = 'imports' THEN 1000.0 ELSE coalesce(o.price, d.price) END AS price
+FROM country_codes c
+CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f
+LEFT JOIN own o ON o.country = c.country AND o.fuel = f.fuel
+LEFT JOIN continent_price d ON d.continent = c.continent AND d.fuel = f.fuel"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
@@ -407,4 +464,9 @@ BY_QUERY = {
     "unserved_energy": UNSERVED_ENERGY,
     "emission_intensity": EMISSION_INTENSITY,
     "compare_to_history": COMPARE_TO_HISTORY,
+    "asset_attributes": ASSET_ATTRIBUTES,
+    "country_capacity_skip_nulls": COUNTRY_CAPACITY_SKIP_NULLS,
+    "model_dimensions": MODEL_DIMENSIONS,
+    "continent_prices": CONTINENT_PRICES,
+    "country_prices": COUNTRY_PRICES,
 }
