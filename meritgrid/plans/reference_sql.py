@@ -426,6 +426,62 @@ CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f
 LEFT JOIN own o ON o.country = c.country AND o.fuel = f.fuel
 LEFT JOIN continent_price d ON d.continent = c.continent AND d.fuel = f.fuel"""
 
+HYDRO_PROFILES_LONG = _with(_HYDRO) + """
+SELECT NAME AS name, period, string_split(NAME, '_')[1] AS place, g AS generation_mwh FROM hydro_long"""
+
+RENEWABLES_ALIGNED = _with(_PLANT, _CAPACITY, _HYDRO) + """,
+techs AS (SELECT unnest(['Sol', 'Win', 'Hyd']) AS tech),
+generation AS (
+  SELECT country, 'Sol' AS tech, period, sum(mwh) AS g FROM complete WHERE source = 'solar' GROUP BY ALL
+  UNION ALL
+  SELECT country, 'Win' AS tech, period, sum(mwh) AS g FROM complete WHERE source = 'wind' GROUP BY ALL
+  UNION ALL
+  SELECT place, 'Hyd' AS tech, period, generation_mwh FROM hydro
+)
+SELECT c.country, t.tech, p.period, coalesce(g.g, 0.0) AS generation_mwh
+FROM countries c CROSS JOIN techs t CROSS JOIN periods p
+LEFT JOIN generation g ON g.country = c.country AND g.tech = t.tech AND g.period = p.period"""
+
+HOURLY_MERIT_ORDER_DISPATCH = _with(_LOAD, _PLANT, _CAPACITY, _HOURLY, _MARGINAL) + """,
+hourly_renewables AS (
+  SELECT country, ts, sum(mwh) AS g FROM complete WHERE source IN ('solar', 'wind') GROUP BY ALL
+),
+hourly_net AS (
+  SELECT h.country, h.ts, h.period, h.demand_mwh - coalesce(r.g, 0.0) AS net_mwh
+  FROM hourly h SEMI JOIN countries c ON c.country = h.country
+  LEFT JOIN hourly_renewables r ON r.country = h.country AND r.ts = h.ts
+),
+hourly_dispatch AS (
+  SELECT k.scenario, n.country, c.fuel, n.period,
+         least(c.capacity_mw, greatest(0.0, n.net_mwh - coalesce(sum(c.capacity_mw) OVER (
+           PARTITION BY k.scenario, n.country, n.ts ORDER BY k.cost_per_mwh, c.fuel
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0))) AS mwh
+  FROM hourly_net n JOIN capacity c ON c.country = n.country JOIN costs k ON k.fuel = c.fuel
+)
+SELECT scenario, country, fuel, period, sum(mwh) AS mwh FROM hourly_dispatch GROUP BY ALL"""
+
+# Offers of one fuel share a cost, so ordering them by country inside the
+# pool leaves the pooled cost unchanged.
+POOLED_CONTINENT_DISPATCH = _MODEL + """,
+region AS (
+  SELECT c.country, coalesce(k.continent, c.country) AS continent
+  FROM countries c LEFT JOIN (SELECT DISTINCT country, continent FROM country_codes) k ON k.country = c.country
+),
+pool_net AS (
+  SELECT r.continent, n.period, sum(n.net_mwh) AS net_mwh
+  FROM net n JOIN region r ON r.country = n.country GROUP BY ALL
+),
+pool_dispatch AS (
+  SELECT o.scenario, r.continent, o.period, o.cost_per_mwh, p.net_mwh,
+         least(o.capacity_mwh, greatest(0.0, p.net_mwh - coalesce(sum(o.capacity_mwh) OVER (
+           PARTITION BY o.scenario, r.continent, o.period ORDER BY o.cost_per_mwh, o.fuel, o.country
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0))) AS mwh
+  FROM offers o JOIN region r ON r.country = o.country
+  JOIN pool_net p ON p.continent = r.continent AND p.period = o.period
+)
+SELECT scenario, continent, period, any_value(net_mwh) AS net_mwh, sum(mwh * cost_per_mwh) AS cost
+FROM pool_dispatch GROUP BY scenario, continent, period"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
@@ -469,4 +525,8 @@ BY_QUERY = {
     "model_dimensions": MODEL_DIMENSIONS,
     "continent_prices": CONTINENT_PRICES,
     "country_prices": COUNTRY_PRICES,
+    "hydro_profiles_long": HYDRO_PROFILES_LONG,
+    "renewables_aligned": RENEWABLES_ALIGNED,
+    "hourly_merit_order_dispatch": HOURLY_MERIT_ORDER_DISPATCH,
+    "pooled_continent_dispatch": POOLED_CONTINENT_DISPATCH,
 }
