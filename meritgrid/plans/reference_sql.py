@@ -352,22 +352,26 @@ FROM (SELECT d.scenario, d.country, sum(d.mwh) AS mwh, sum(d.mwh * k.kg_co2_per_
       FROM dispatch d JOIN costs k ON k.scenario = d.scenario AND k.fuel = d.fuel
       WHERE d.fuel <> 'imports' GROUP BY d.scenario, d.country)"""
 
-COMPARE_TO_HISTORY = _MODEL + """,
+_COMPARISON = """,
 history AS (SELECT DISTINCT * FROM power_history),
 hist AS (
   SELECT iso AS country, year, fuel, historical
   FROM history UNPIVOT INCLUDE NULLS (historical FOR fuel IN (
     Bio, Coa, Cog, Csp, Gas, Geo, Hyd, Nuc, Oil, Oth, Pet, Sto, Was, Wav, Wof, imports))
 ),
-annual AS (SELECT country, fuel, sum(mwh) AS modelled FROM dispatch WHERE scenario = 'isolated' GROUP BY ALL)
-SELECT h.country, h.year, h.fuel, h.historical, a.modelled,
-       CASE WHEN h.historical IS NULL OR a.modelled IS NULL THEN NULL
-            WHEN h.historical = 0 AND a.modelled > 0 THEN 'inf'::DOUBLE
-            WHEN h.historical = 0 AND a.modelled < 0 THEN '-inf'::DOUBLE
-            WHEN h.historical = 0 THEN 'nan'::DOUBLE
-            ELSE a.modelled / h.historical END AS ratio
-FROM hist h LEFT JOIN annual a ON a.country = h.country AND a.fuel = h.fuel
-WHERE NOT coalesce(h.historical = 0 AND coalesce(a.modelled, 0.0) = 0, false)"""
+annual AS (SELECT country, fuel, sum(mwh) AS modelled FROM dispatch WHERE scenario = 'isolated' GROUP BY ALL),
+comparison AS (
+  SELECT h.country, h.year, h.fuel, h.historical, a.modelled,
+         CASE WHEN h.historical IS NULL OR a.modelled IS NULL THEN NULL
+              WHEN h.historical = 0 AND a.modelled > 0 THEN 'inf'::DOUBLE
+              WHEN h.historical = 0 AND a.modelled < 0 THEN '-inf'::DOUBLE
+              WHEN h.historical = 0 THEN 'nan'::DOUBLE
+              ELSE a.modelled / h.historical END AS ratio
+  FROM hist h LEFT JOIN annual a ON a.country = h.country AND a.fuel = h.fuel
+  WHERE NOT coalesce(h.historical = 0 AND coalesce(a.modelled, 0.0) = 0, false)
+)"""
+
+COMPARE_TO_HISTORY = _MODEL + _COMPARISON + " SELECT country, year, fuel, historical, modelled, ratio FROM comparison"
 
 ASSET_ATTRIBUTES = """
 SELECT asset, string_split(place, '-')[1] AS country,
@@ -482,6 +486,41 @@ pool_dispatch AS (
 SELECT scenario, continent, period, any_value(net_mwh) AS net_mwh, sum(mwh * cost_per_mwh) AS cost
 FROM pool_dispatch GROUP BY scenario, continent, period"""
 
+ACCURACY_POINTS = _MODEL + _COMPARISON + """
+SELECT country, year, fuel, ratio, historical FROM comparison
+WHERE ratio < 10 AND NOT isnan(ratio) AND NOT isinf(ratio)"""
+
+# One column per fuel column of the history sheet.
+RATIO_MATRIX = _MODEL + _COMPARISON + """
+SELECT country, year,
+       max(ratio) FILTER (WHERE fuel = 'Bio') AS Bio,
+       max(ratio) FILTER (WHERE fuel = 'Coa') AS Coa,
+       max(ratio) FILTER (WHERE fuel = 'Cog') AS Cog,
+       max(ratio) FILTER (WHERE fuel = 'Csp') AS Csp,
+       max(ratio) FILTER (WHERE fuel = 'Gas') AS Gas,
+       max(ratio) FILTER (WHERE fuel = 'Geo') AS Geo,
+       max(ratio) FILTER (WHERE fuel = 'Hyd') AS Hyd,
+       max(ratio) FILTER (WHERE fuel = 'Nuc') AS Nuc,
+       max(ratio) FILTER (WHERE fuel = 'Oil') AS Oil,
+       max(ratio) FILTER (WHERE fuel = 'Oth') AS Oth,
+       max(ratio) FILTER (WHERE fuel = 'Pet') AS Pet,
+       max(ratio) FILTER (WHERE fuel = 'Sto') AS Sto,
+       max(ratio) FILTER (WHERE fuel = 'Was') AS Was,
+       max(ratio) FILTER (WHERE fuel = 'Wav') AS Wav,
+       max(ratio) FILTER (WHERE fuel = 'Wof') AS Wof,
+       max(ratio) FILTER (WHERE fuel = 'imports') AS imports
+FROM comparison GROUP BY country, year"""
+
+CAPACITY_CHECK = _MODEL + """
+SELECT scenario, country, fuel, period, mwh, capacity_mwh, capacity_mwh - mwh AS headroom,
+       mwh < 0 OR capacity_mwh - mwh < 0 AS violated
+FROM dispatch"""
+
+PRODUCTION_TABLE = _MODEL + """
+SELECT coalesce(d.mwh, 0.0) AS x1, c.country AS iso, f.fuel, p.period
+FROM countries c CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f CROSS JOIN periods p
+LEFT JOIN dispatch d ON d.scenario = 'isolated' AND d.country = c.country AND d.fuel = f.fuel AND d.period = p.period"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
@@ -529,4 +568,8 @@ BY_QUERY = {
     "renewables_aligned": RENEWABLES_ALIGNED,
     "hourly_merit_order_dispatch": HOURLY_MERIT_ORDER_DISPATCH,
     "pooled_continent_dispatch": POOLED_CONTINENT_DISPATCH,
+    "accuracy_points": ACCURACY_POINTS,
+    "ratio_matrix": RATIO_MATRIX,
+    "capacity_check": CAPACITY_CHECK,
+    "production_table": PRODUCTION_TABLE,
 }
