@@ -418,17 +418,21 @@ continent_price AS (
 
 CONTINENT_PRICES = "WITH " + _PRICES + " SELECT continent, fuel, price FROM continent_price"
 
-COUNTRY_PRICES = _with(_CAPACITY) + "," + _PRICES + """,
+_COUNTRY_PRICE = """,
 own AS (
   SELECT country, fuel, median(price) AS price
   FROM (SELECT DISTINCT country, fuel, price FROM quotes WHERE country <> 'default') GROUP BY ALL
-)
-SELECT c.country, f.fuel,
-       CASE WHEN f.fuel = 'imports' THEN 1000.0 ELSE coalesce(o.price, d.price) END AS price
-FROM country_codes c
-CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f
-LEFT JOIN own o ON o.country = c.country AND o.fuel = f.fuel
-LEFT JOIN continent_price d ON d.continent = c.continent AND d.fuel = f.fuel"""
+),
+country_price AS (
+  SELECT c.country, f.fuel,
+         CASE WHEN f.fuel = 'imports' THEN 1000.0 ELSE coalesce(o.price, d.price) END AS price
+  FROM country_codes c
+  CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f
+  LEFT JOIN own o ON o.country = c.country AND o.fuel = f.fuel
+  LEFT JOIN continent_price d ON d.continent = c.continent AND d.fuel = f.fuel
+)"""
+
+COUNTRY_PRICES = _with(_CAPACITY) + "," + _PRICES + _COUNTRY_PRICE + " SELECT country, fuel, price FROM country_price"
 
 HYDRO_PROFILES_LONG = _with(_HYDRO) + """
 SELECT NAME AS name, period, string_split(NAME, '_')[1] AS place, g AS generation_mwh FROM hydro_long"""
@@ -521,6 +525,64 @@ SELECT coalesce(d.mwh, 0.0) AS x1, c.country AS iso, f.fuel, p.period
 FROM countries c CROSS JOIN (SELECT DISTINCT fuel FROM capacity) f CROSS JOIN periods p
 LEFT JOIN dispatch d ON d.scenario = 'isolated' AND d.country = c.country AND d.fuel = f.fuel AND d.period = p.period"""
 
+# Wide tables: one column per fuel of the fuel sheet plus imports, or per month.
+CAPACITY_WIDE = _with(_CAPACITY) + """
+SELECT country,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Bio'), 0.0) AS Bio,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Coa'), 0.0) AS Coa,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Cog'), 0.0) AS Cog,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Csp'), 0.0) AS Csp,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Gas'), 0.0) AS Gas,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Geo'), 0.0) AS Geo,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Hyd'), 0.0) AS Hyd,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Nuc'), 0.0) AS Nuc,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Oil'), 0.0) AS Oil,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Oth'), 0.0) AS Oth,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Pet'), 0.0) AS Pet,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Sto'), 0.0) AS Sto,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Was'), 0.0) AS Was,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Wav'), 0.0) AS Wav,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'Wof'), 0.0) AS Wof,
+       coalesce(max(capacity_mw) FILTER (WHERE fuel = 'imports'), 0.0) AS imports
+FROM capacity GROUP BY country"""
+
+COUNTRY_PRICES_WIDE = _with(_CAPACITY) + "," + _PRICES + _COUNTRY_PRICE + """
+SELECT c.country,
+       max(price) FILTER (WHERE fuel = 'Bio') AS Bio,
+       max(price) FILTER (WHERE fuel = 'Coa') AS Coa,
+       max(price) FILTER (WHERE fuel = 'Cog') AS Cog,
+       max(price) FILTER (WHERE fuel = 'Csp') AS Csp,
+       max(price) FILTER (WHERE fuel = 'Gas') AS Gas,
+       max(price) FILTER (WHERE fuel = 'Geo') AS Geo,
+       max(price) FILTER (WHERE fuel = 'Hyd') AS Hyd,
+       max(price) FILTER (WHERE fuel = 'Nuc') AS Nuc,
+       max(price) FILTER (WHERE fuel = 'Oil') AS Oil,
+       max(price) FILTER (WHERE fuel = 'Oth') AS Oth,
+       max(price) FILTER (WHERE fuel = 'Pet') AS Pet,
+       max(price) FILTER (WHERE fuel = 'Sto') AS Sto,
+       max(price) FILTER (WHERE fuel = 'Was') AS Was,
+       max(price) FILTER (WHERE fuel = 'Wav') AS Wav,
+       max(price) FILTER (WHERE fuel = 'Wof') AS Wof,
+       max(price) FILTER (WHERE fuel = 'imports') AS imports
+FROM (SELECT DISTINCT country FROM country_codes) c LEFT JOIN country_price p ON p.country = c.country
+GROUP BY c.country"""
+
+DEMAND_WIDE = _with(_LOAD, _CAPACITY, _DEMAND) + """
+SELECT country,
+       max(demand_mwh) FILTER (WHERE period = 1) AS m01,
+       max(demand_mwh) FILTER (WHERE period = 2) AS m02,
+       max(demand_mwh) FILTER (WHERE period = 3) AS m03,
+       max(demand_mwh) FILTER (WHERE period = 4) AS m04,
+       max(demand_mwh) FILTER (WHERE period = 5) AS m05,
+       max(demand_mwh) FILTER (WHERE period = 6) AS m06,
+       max(demand_mwh) FILTER (WHERE period = 7) AS m07,
+       max(demand_mwh) FILTER (WHERE period = 8) AS m08,
+       max(demand_mwh) FILTER (WHERE period = 9) AS m09,
+       max(demand_mwh) FILTER (WHERE period = 10) AS m10,
+       max(demand_mwh) FILTER (WHERE period = 11) AS m11,
+       max(demand_mwh) FILTER (WHERE period = 12) AS m12
+FROM demand GROUP BY country"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
@@ -572,4 +634,7 @@ BY_QUERY = {
     "ratio_matrix": RATIO_MATRIX,
     "capacity_check": CAPACITY_CHECK,
     "production_table": PRODUCTION_TABLE,
+    "capacity_wide": CAPACITY_WIDE,
+    "country_prices_wide": COUNTRY_PRICES_WIDE,
+    "demand_wide": DEMAND_WIDE,
 }
