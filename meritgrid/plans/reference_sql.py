@@ -583,6 +583,11 @@ SELECT country,
        max(demand_mwh) FILTER (WHERE period = 12) AS m12
 FROM demand GROUP BY country"""
 
+# Exact distinct meters per country and period, the value the sketch-based
+# meter count estimates.
+DISTINCT_METERS = _with(_LOAD) + """
+SELECT country, period, count(DISTINCT meter_id) AS meters FROM load_parsed WHERE ts IS NOT NULL GROUP BY ALL"""
+
 # Query name -> SQL, for the queries these statements cover.
 BY_QUERY = {
     "plant_capacity": PLANT_CAPACITY,
