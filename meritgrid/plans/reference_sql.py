@@ -642,4 +642,5 @@ BY_QUERY = {
     "capacity_wide": CAPACITY_WIDE,
     "country_prices_wide": COUNTRY_PRICES_WIDE,
     "demand_wide": DEMAND_WIDE,
+    "history_validation": COMPARE_TO_HISTORY,
 }
