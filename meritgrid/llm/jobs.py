@@ -8,13 +8,10 @@ results of two runs can be compared without storing the corpus again.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritgrid.llm import conversations, orc_ids, tokens, urls
+from meritgrid.llm import contamination, conversations, orc_ids, passages, quality, tokens, urls
 from meritgrid.workspace import run_folder
 
 #: Hosts and paths whose verdict is fixed, by (host, path prefix, verdict).
@@ -43,17 +40,13 @@ def chat_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with the word vocabulary and decode the ids again."""
-    path = tokens.vocabulary("word_bpe_49k.json")
-    decoded = tokens.decode_texts(tokens.encode_texts(_table(spark, root, "documents"), path), path)
-
-    def digests(batches):
-        for b in batches:
-            ids, texts = b.column(1), b.column(2).cast(pa.binary())
-            sha = [pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in c]) for c in (ids, texts)]
-            size = pa.array([len(x.as_buffer()) // 4 for x in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([b.column(0), size, *sha], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    coded = tokens.encode_texts(_table(spark, root, "documents"), tokens.vocabulary("word_bpe_49k.json"), decode=True)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +54,20 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "token_files")
     orc_ids.write_token_ids(_table(spark, root, "documents"), path, tokens.vocabulary("byte_bpe_50k.json"), end_id=2)
     return orc_ids.token_positions(orc_ids.read_token_ids(spark, path))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by its own statistics and by how much of it is common lines of its source."""
+    return quality.judge(_table(spark, root, "documents")).drop("common_keys")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages that an earlier document holds: doc_id, removed (spans of the original text), text."""
+    return passages.remove_repeats(_table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "removed", "text")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Find the passages of benchmark items in every document."""
+    found = contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")

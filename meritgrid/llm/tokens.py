@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct pieces whose ids a worker keeps; beyond that it starts anew.
-KEEP_PIECES = 800_000
+KEEP_PIECES = 500_000
 #: Tokens on which a window and a half must agree at each side of a join.
 AGREE = 4
 #: How byte-level vocabularies split a text unless their file states a pattern.
@@ -119,20 +119,27 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, path: str, piece_chars: int = 1 << 15) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, decode: bool = False, piece_chars: int = 1 << 15) -> DataFrame:
     """Encode the whole ``text`` of every document: doc_id, ids (little-endian unsigned 32-bit integers).
 
+    With ``decode``, a third column ``decoded`` holds the text that the ids give.
     A text longer than ``piece_chars`` is cut into pieces that separate tasks
     encode and that are joined pairwise, level by level. A null text counts as
     empty. The result has one row per input row; rows that repeat a doc_id are
     encoded each by itself.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {kind}, ids binary" + ", decoded string" * decode
 
     def short(batches):
         own = codec(path)
         for batch in batches:
-            ids = [own.encode(t.as_py() or "").tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+                ids = [own.encode(t.as_py() or "") for t in part.column(1)]
+                columns = {"doc_id": part.column(0), "ids": pa.array([i.tobytes() for i in ids], pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array(map(own.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     def pieces(batches):
         own = codec(path)
@@ -146,26 +153,13 @@ def encode_texts(docs: DataFrame, path: str, piece_chars: int = 1 << 15) -> Data
         while len(level) > 1:
             pairs = [(a[0] + b[0], own.join(*a, *b)) for a, b in zip(level[::2], level[1::2])]
             level = pairs + level[len(level) - len(level) % 2 :]
-        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [level[0][1].tobytes()]})
+        ids = level[0][1]
+        return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [ids.tobytes()]} | ({"decoded": [own.decode(ids)]} if decode else {}))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
-    whole = docs.where(~is_long).select("doc_id", "text").mapInArrow(short, f"doc_id {kind}, ids binary")
+    whole = docs.where(~is_long).select("doc_id", "text").mapInArrow(short, result)
     starts = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(piece_chars)))
     cut = docs.where(is_long).select("doc_id", "text", F.monotonically_increasing_id().alias("row")).select("doc_id", "row", starts.alias("piece"), "text")
     cut = cut.select("doc_id", "row", "piece", F.substring("text", F.col("piece"), F.lit(piece_chars)).alias("text"))
     spread = cut.repartition("row", "piece").mapInArrow(pieces, f"doc_id {kind}, row long, piece int, text string, ids binary")
-    return whole.unionByName(spread.groupBy("row").applyInPandas(joined, f"doc_id {kind}, ids binary"))
-
-
-def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
-    """Decode the ``ids`` of every row: doc_id, ids, text."""
-
-    def decoded(batches):
-        own = codec(path)
-        for batch in batches:
-            texts = [own.decode(np.frombuffer(i.as_py(), "<u4")) for i in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {kind}, ids binary, text string")
+    return whole.unionByName(spread.groupBy("row").applyInPandas(joined, result))
