@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritgrid.llm import contamination, conversations, orc_ids, passages, quality, tokens, urls
+from meritgrid.llm import contamination, conversations, near_duplicates, orc_ids, passages, quality, tokens, urls
 from meritgrid.workspace import run_folder
 
 #: Hosts and paths whose verdict is fixed, by (host, path prefix, verdict).
@@ -71,3 +71,8 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     digest = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that near copies link."""
+    return near_duplicates.find_groups(_table(spark, root, "documents"))
