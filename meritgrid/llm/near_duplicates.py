@@ -9,9 +9,8 @@ shingle hashes. Texts with equal sets form one class first. Then:
 2. Every text is compared with the most typical one of each of its lists, which
    joins large groups of near copies by a number of pairs that grows with the
    texts and not with their square.
-3. Only texts that such a list still holds in separate groups are compared with
-   each other, and only where the shingles that they share with any other text
-   could suffice.
+3. Texts that such a list still holds in separate groups are compared across
+   the groups, where the rarest shingles of their full sets allow a match.
 
 The sketch of the union estimates each pair's similarity and drops clear
 misses; the full sets decide.
@@ -154,17 +153,11 @@ def find_groups(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFram
     links = stored(_linked(near, sets, percent), "links")
     groups = components(links)
 
-    # Lists that still hold separate groups: compare what lies outside the head's group with the rest.
-    grouped = lambda t, key, name: t.join(groups.select(F.col("node").alias(key), F.col("component").alias(name)), key, "left").withColumn(name, F.coalesce(name, key))
-    placed = grouped(grouped(listed.join(heads.select("value", "b"), "value"), "id", "g"), "b", "gb")
-    apart = placed.where("g <> gb").select("value").distinct()
-    doubt = stored(placed.join(apart, "value", "left_semi").select("id", "n", "value", "g", "gb"), "doubt")
-    shared = _shared_shingles(sets.join(doubt.select("id"), "id", "left_semi"))
-    doubt = doubt.join(shared, "id").where(F.col("shared") >= similarity * F.col("n"))
-    outside = doubt.where("g <> gb").select("value", F.col("id").alias("a"), F.col("n").alias("na"), F.col("g").alias("ga"), F.col("shared").alias("ca"))
-    rest = doubt.select("value", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("g").alias("go"), F.col("shared").alias("cb"))
-    enough = F.least("ca", "cb") * (1 + similarity) >= similarity * (F.col("na") + F.col("nb"))
-    cross = outside.join(rest, (outside["value"] == rest["value"]) & (F.col("ga") != F.col("go")) & enough).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Lists that still hold separate groups: their texts are compared again, by their full sets.
+    grouped = lambda t: t.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("g", F.coalesce("component", "id")).drop("component")
+    apart = grouped(listed).groupBy("value").agg(F.min("g").alias("g"), F.max("g").alias("other")).where("g <> other").select("value")
+    doubt = grouped(listed.join(apart, "value", "left_semi").select("id").distinct())
+    cross = _across_groups(sets.join(doubt, "id"), similarity)
     cross = cross.join(x, "a").join(y, "b").where(_may_match(F.col("ra"), F.col("rb"), similarity)).select("a", "b")
     groups = components(links.union(_linked(cross, sets, percent)))
 
@@ -174,21 +167,36 @@ def find_groups(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFram
     return joined.select("doc_id", F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """For each id, how many of its shingles any other id in ``sets`` has too."""
+def _across_groups(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a, b) from different groups that can be similar; ``sets`` has id, shingles and g (the group).
+
+    With its shingles in order of how many texts hold them, rarest first, a text
+    must share one of the first few with every similar text. How few follows
+    from the two sizes, so a text with many shingles of its own meets no other.
+    """
     kind = sets.schema["id"].dataType.simpleString()
 
     def each(batches):
         for batch in batches:
             for part in (batch.slice(k, 200) for k in range(0, batch.num_rows, 200)):
-                own = [_unpack(s.as_buffer()).view(np.int64) for s in part.column(1)]
-                who = np.repeat(np.arange(len(own)), [len(s) for s in own])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(who)), pa.array(np.concatenate(own))], ["id", "shingle"])
-
-    held = sets.select("id", "shingles").mapInArrow(each, f"id {kind}, shingle long").groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("other"))
-    alone = held.where("id = other").groupBy("id").agg(F.count("*").alias("alone"))
-    sizes = sets.select("id", (F.octet_length("shingles") / _KEEP_BYTES).cast("int").alias("n"))
-    return sizes.join(alone, "id", "left").select("id", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared"))
+                own = [_unpack(s.as_buffer()).view(np.int64) for s in part.column(2)]
+                sizes = [len(s) for s in own]
+                who = pa.array(np.repeat(np.arange(len(own)), sizes))
+                n = pa.array(np.repeat(sizes, sizes).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(who), part.column(1).take(who), n, pa.array(np.concatenate(own))], ["id", "g", "n", "shingle"])
+
+    held = sets.select("id", "g", "shingles").mapInArrow(each, f"id {kind}, g {kind}, n int, shingle long")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    own = Window.partitionBy("id")
+    rank = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "shingle"))
+    first = held.join(counts, "shingle").select("id", "g", "n", "shingle", rank.alias("k")).where(F.col("k") <= F.col("n") - F.ceil(similarity * F.col("n") - 1e-9) + 1)
+    first = stored(first, "first")
+    largest = first.groupBy("shingle", "g").agg(F.count("*").alias("c")).groupBy("shingle").agg(F.max(F.struct("c", "g")).alias("most"), F.count("*").alias("groups"))
+    outside = first.join(largest.where("groups > 1"), "shingle").where("g <> most.g").select("shingle", F.col("id").alias("a"), F.col("g").alias("ga"), F.col("n").alias("na"), F.col("k").alias("ka"))
+    rest = first.select(F.col("shingle").alias("same"), F.col("id").alias("b"), F.col("g").alias("gb"), F.col("n").alias("nb"), F.col("k").alias("kb"))
+    overlap = F.ceil(similarity / (1 + similarity) * (F.col("na") + F.col("nb")) - 1e-9)
+    fits = (F.col("ga") != F.col("gb")) & (F.col("ka") <= F.col("na") - overlap + 1) & (F.col("kb") <= F.col("nb") - overlap + 1)
+    return outside.join(rest, (F.col("shingle") == F.col("same")) & fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFrame:
