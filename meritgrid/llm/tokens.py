@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct pieces whose ids a worker keeps; beyond that it starts anew.
-KEEP_PIECES = 500_000
+KEEP_PIECES = 900_000
 #: Tokens on which a window and a half must agree at each side of a join.
 AGREE = 4
 #: How byte-level vocabularies split a text unless their file states a pattern.
@@ -36,6 +36,7 @@ _BETWEEN_WORDS = regex.compile(r"(?<=\S)(?= \S)")
 #: Byte-level vocabularies write visible bytes as themselves and the others, in order, from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_CHARS = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_BLANK = chr(_BYTE_CHARS[0x20])
 
 
 class Codec(dict):
@@ -43,12 +44,14 @@ class Codec(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self._bare: dict[str, bytes] = {}
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.tokens = np.array([self.library.id_to_token(i) or "" for i in range(size)], object)
         self._special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self._mark = os.path.commonprefix(self._special)  # a text without it holds none of them
         self._model, self._normalizer = self.library.model, self.library.normalizer
         steps = json.loads(self.library.to_str())["pre_tokenizer"].get("pretokenizers", [{}])
         self._split = regex.compile(steps[0].get("pattern", {}).get("Regex", BYTE_LEVEL_SPLIT))
@@ -62,13 +65,30 @@ class Codec(dict):
         return ids
 
     def _ids(self, text: str) -> bytes:
-        if any(t in text for t in self._special):
+        if self._mark in text and any(t in text for t in self._special):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
-        words = (w.encode().decode("latin-1").translate(_BYTE_CHARS) for w in self._split.findall(text))
-        ids = [t.id for w in words for t in self._model.tokenize(w)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        words = self._split.findall(text)
+        if len(words) != 1:
+            return b"".join([self[w[1:]] if w[0] == " " != w and not (w[1].isspace() or w[-1].isspace()) else self._word(w) for w in words])
+        return self._word(words[0])
+
+    def _word(self, word: str) -> bytes:
+        """The ids of what the split pattern leaves whole."""
+        ids = self._bare.get(word)
+        if ids is None:
+            if word.isascii() and word[1:].isalnum():
+                written = word.replace(" ", _BLANK)
+            else:
+                written = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+            found = [t.id for t in self._model.tokenize(written)]
+            ids = struct.pack(f"<{len(found)}I", *found)
+            if word[0] != " ":
+                if len(self._bare) > KEEP_PIECES // 4:
+                    self._bare.clear()
+                self._bare[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text, as the library gives them for the whole text."""
