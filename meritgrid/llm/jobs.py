@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritgrid.llm import contamination, conversations, near_duplicates, orc_ids, passages, quality, substrings, tokens, urls
+from meritgrid.llm import contamination, conversations, maxent, near_duplicates, orc_ids, passages, quality, substrings, tokens, urls
 from meritgrid.workspace import run_folder
 
 #: Hosts and paths whose verdict is fixed, by (host, path prefix, verdict).
@@ -91,3 +91,10 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("size", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("kept", "digest").alias("kept_sha256"),
     )
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model that learns from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = maxent.score(_table(spark, root, "documents"), F.coalesce(~held_out, F.lit(True)))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
