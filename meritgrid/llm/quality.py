@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritgrid.llm.components import stored
+
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -95,7 +97,7 @@ def judge(
     )
     sizes = docs.groupBy("doc_id").agg(F.sum(F.length("text")).alias("all_chars")).withColumnRenamed("doc_id", "in_doc")
     shares = shares.join(sizes, F.col("of_doc").eqNullSafe(F.col("in_doc"))).select("of_doc", "common_keys", (F.col("common_chars") / F.greatest("all_chars", F.lit(1))).alias("common_share"))
-    stats = text_statistics(docs)
+    stats = stored(text_statistics(docs), "statistics")  # else a filter on the verdict repeats its steps for every word
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat * F.col("n_words"))
     joined = stats.join(shares, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").drop("of_doc")
     return joined.withColumns({"common_share": F.coalesce("common_share", F.lit(0.0)), "base_failed": failed}).withColumn("kept", ~F.col("base_failed") & (F.col("common_share") <= max_common))
