@@ -52,8 +52,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _line_key(host: Column, line: Column) -> Column:
-    """Hash of a host and a normalised line: lower case, digits and white space alike."""
-    return F.xxhash64(host.isNull(), host, F.lower(F.btrim(F.regexp_replace(line, r"[\s\d]+", " "))))
+    """Hash of a host and a normalised line: lower case, digits and white space alike. Null for a line without anything else."""
+    plain = F.lower(F.btrim(F.regexp_replace(line, r"[\s\d]+", " ")))
+    return F.when(plain != "", F.xxhash64(host.isNull(), host, plain))
 
 
 def common_lines(docs: DataFrame, host: str, min_docs: int, min_share: float) -> DataFrame:
@@ -63,7 +64,7 @@ def common_lines(docs: DataFrame, host: str, min_docs: int, min_share: float) ->
     texts = docs.where("text is not null").select(F.xxhash64(place.isNull(), place).alias("host"), F.xxhash64("text").alias("digest"), lines.alias("lines"))
     texts = texts.dropDuplicates(["host", "digest"])
     hosts = texts.groupBy("host").agg(F.count("*").alias("of"))
-    counts = texts.select("host", F.explode("lines").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
+    counts = texts.select("host", F.explode("lines").alias("key")).where("key is not null").groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
     return counts.join(hosts, "host").where(F.col("n") >= min_share * F.col("of")).select("key")
 
 
@@ -107,5 +108,5 @@ def keep_good(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The documents that ``judge`` keeps, without their common lines; all columns stay."""
     verdicts = judge(docs, host, **limits).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("common_keys").alias("_keys")).dropDuplicates(["_kept_id"])
     joined = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_keys", _line_key(F.col(host), x))), "\n")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_keys", _line_key(F.col(host), x)), F.lit(False))), "\n")
     return joined.withColumn("text", F.when(F.col("_keys").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
