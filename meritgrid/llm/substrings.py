@@ -25,6 +25,8 @@ from meritgrid.llm.rolling import RangeHash, mix, slices
 from meritgrid.llm.suffixes import equal_suffixes
 
 GRAM = 24
+#: Bytes of stretches whose suffixes are sorted at a time.
+SORT_BYTES = 1 << 20
 _ROW = "doc long, start int, n int"
 
 
@@ -102,6 +104,23 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield codec.decompress(blob.as_buffer(), size, asbytes=True) if size else b""
 
 
+def _repeats(doc: np.ndarray, start: np.ndarray, n: np.ndarray, parts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows in some stretches that equal an earlier window in any of them: document, start and number."""
+    order = np.lexsort((start, doc))
+    doc, start, n = doc[order], start[order], n[order].astype(np.int64)
+    data = np.frombuffer(b"".join(x.as_buffer() for x in parts.take(pa.array(order))), np.uint8)
+    size = n + length - 1
+    begin = np.cumsum(size) - size
+    places = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)  # every window, in order of document and start
+    later = np.sort(np.array([p for same in equal_suffixes(data, places, length) for p in sorted(same)[1:]], np.int64))
+    owner = np.searchsorted(begin, later, "right") - 1
+    new = np.ones(len(later), bool)
+    new[1:] = (np.diff(later) != 1) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    at = owner[first]
+    return doc[at], (start[at] + later[first] - begin[at]).astype(np.int32), np.diff(np.append(first, len(later))).astype(np.int32)
+
+
 def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
     """Runs of windows that occur earlier: doc, start and n; each covers the bytes from start to start + n + length - 1.
 
@@ -112,14 +131,14 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
     def filed(batches):
         for batch in batches:
             ids, parts = batch.column(0).to_numpy(), []
-            for row, data, bounds in slices(batch.column(1)):
+            for row, data, bounds in slices(batch.column(1), SORT_BYTES // 2):
                 text, start, n, least, whole, itself = stretches(data, bounds, length)
                 parts.append((ids[row + text], start, n, least, whole, itself))
             doc, start, n, least, whole, itself = map(np.concatenate, zip(*parts))
             # Repeats within the batch are settled here, and travel with their document instead of their hash.
             order = np.lexsort((start, doc, whole))
             again = np.zeros(len(order), bool)
-            again[order[1:]] = whole[order[1:]] == whole[order[:-1]]
+            again[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & ((doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]]))
             key = np.where(again, mix(doc.astype(np.uint64)), least)
             kind = np.where(again, 2, itself).astype(np.int8)
             yield from _batches(["key", "whole", "doc", "start", "n", "kind"], key.view(np.int64), whole.view(np.int64), doc, start.astype(np.int32), n.astype(np.int32), kind)
@@ -132,7 +151,7 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
         key, whole, doc, start, n, kind = (c[order] for c in columns)
         settled, same_key, same = kind == 2, np.zeros(len(key), bool), np.zeros(len(key), bool)
         same_key[1:] = (key[1:] == key[:-1]) & ~settled[1:]
-        same[1:] = same_key[1:] & (whole[1:] == whole[:-1])
+        same[1:] = same_key[1:] & (whole[1:] == whole[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
         repeat = settled | same
         # Of each hash, the first of every different stretch is still open if there are several, or if it repeats itself.
         rest = np.flatnonzero(~repeat)
@@ -159,22 +178,19 @@ def repeated_windows(docs: DataFrame, length: int = 100) -> DataFrame:
         table = [b for b in batches if b.num_rows]
         if not table:
             return
-        rows = pa.Table.from_batches(table).sort_by([("doc", "ascending"), ("start", "ascending")]).drop_columns(["key"]).combine_chunks()
-        doc, start, n = (rows[c].to_numpy() for c in ("doc", "start", "n"))
-        data = np.frombuffer(b"".join(x.as_buffer() for x in rows["bytes"]), np.uint8)
-        size = n.astype(np.int64) + length - 1
-        begin = np.cumsum(size) - size
-        shift = np.repeat(begin - (np.cumsum(n) - n), n)
-        places = np.arange(len(shift)) + shift  # every window; in order of document and start
-        later = [p for same in equal_suffixes(data, places, length) for p in sorted(same)[1:]]
-        later = np.sort(np.array(later, np.int64))
-        owner = np.searchsorted(begin, later, "right") - 1
-        new = np.ones(len(later), bool)
-        new[1:] = (np.diff(later) != 1) | (owner[1:] != owner[:-1])
-        first = np.flatnonzero(new)
-        count = np.diff(np.append(first, len(later)))
-        at = owner[first]
-        yield from _batches(["doc", "start", "n"], doc[at], (start[at] + later[first] - begin[at]).astype(np.int32), count.astype(np.int32))
+        rows = pa.Table.from_batches(table).sort_by([("key", "ascending"), ("doc", "ascending"), ("start", "ascending")]).combine_chunks()
+        key, doc, start, n = (rows[c].to_numpy() for c in ("key", "doc", "start", "n"))
+        once = np.ones(len(key), bool)  # rows that repeat a document give each of its stretches again
+        once[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])
+        filled = np.cumsum(n.astype(np.int64) + length - 1) // SORT_BYTES
+        edges, last = [0], 0
+        for k in np.flatnonzero(key[1:] != key[:-1]) + 1:  # all stretches of a hash are sorted together
+            if filled[k - 1] > last:
+                edges.append(int(k))
+                last = filled[k - 1]
+        for a, b in zip(edges, [*edges[1:], len(key)]):
+            own = a + np.flatnonzero(once[a:b])
+            yield from _batches(["doc", "start", "n"], *_repeats(doc[own], start[own], n[own], rows["bytes"].take(pa.array(own)), length))
 
     spots = found.where("open").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "key")).alias("spots"))
     parts = _packed(texts).join(spots, "doc").mapInArrow(cut, f"key long, {_ROW}, bytes binary")
