@@ -2,14 +2,14 @@
 
 The probability of a word is that of its class, given the words before it, times
 that of the word within its class. Class scores are sums of weights of hashed
-features: the last word, the last two together, and the words two and three back
-by themselves (skips). The most frequent words are classes of their own; the
+features: the last word, the last two together, and the one before the last by
+itself (a skip). The most frequent words are classes of their own; the
 others are classed by their last letters, so rare and unseen words have a class.
 Within a class only a bias per word is fitted, whose best value is known: the
 word's smoothed share of the class.
 
 Tasks follow the gradient over their part of the corpus and their weights are
-averaged, for a few rounds. Word counts cover the whole training corpus and stay
+averaged, once or for several rounds. Word counts cover the whole training corpus and stay
 distributed: a fixed number of frequent words is sent to every task, and the
 counts of all other words are joined.
 """
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from meritgrid.llm.components import stored
 from meritgrid.llm.rolling import FOLD, RangeHash, mix, slices, words
 
-SINGLE = 32  # frequent words with a class of their own
-ENDINGS = 32  # classes by last letters
+SINGLE = 16  # frequent words with a class of their own
+ENDINGS = 16  # classes by last letters
 CLASSES = SINGLE + ENDINGS
 FEATURES = 1 << 14
 FREQUENT = 1 << 18  # words whose counts every task gets
@@ -68,22 +68,21 @@ def _classes(model: Model, tokens: np.ndarray, ending: np.ndarray) -> np.ndarray
 def _features(rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The hashed features of the words before each token."""
     back = []
-    for k in (1, 2, 3):
+    for k in (1, 2):
         before = np.full(len(tokens), END)
         before[k:] = np.where(rows[k:] == rows[:-k], tokens[:-k], END)
         back.append(before)
-    named = (back[0] + np.uint64(1), mix(back[0]) + back[1], back[1] + np.uint64(2), back[2] + np.uint64(3))
+    named = (back[0] + np.uint64(1), mix(back[0]) + back[1], back[1] + np.uint64(2))
     return np.stack([(mix(x) % np.uint64(FEATURES)).astype(np.int64) for x in named])
 
 
 def _probabilities(model: Model, features: np.ndarray) -> np.ndarray:
-    scores = model.weights[features[0]]
+    scores = model.weights.take(features[0], 0)
     for f in features[1:]:
-        scores = scores + model.weights[f]
+        scores += model.weights.take(f, 0)
     scores += model.bias
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
+    np.exp(np.clip(scores, -60, 60, out=scores), out=scores)
+    scores /= (scores @ np.ones(CLASSES, np.float32))[:, None]
     return scores
 
 
@@ -100,7 +99,7 @@ def _follow_gradient(model: Model, batches: Iterator[pa.RecordBatch]) -> int:
                 for f in features[:, part]:
                     by = np.argsort(f, kind="stable")
                     first = np.flatnonzero(np.diff(f[by], prepend=-1))
-                    total, at = np.add.reduceat(slope[by], first, axis=0), f[by[first]]
+                    total, at = np.add.reduceat(slope.take(by, 0), first, axis=0), f[by[first]]
                     squares[at] += (total * total).sum(1)
                     model.weights[at] -= RATE * CLASSES**0.5 * total / np.sqrt(squares[at])[:, None]
             seen += len(tokens)
@@ -121,7 +120,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word long, ending int, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
-def train(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
+def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> Model:
     """Fit a model to the whole texts of ``docs``, whose words ``counts`` holds."""
     context = docs.sparkSession.sparkContext
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
@@ -163,7 +162,7 @@ def train(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
     return model
 
 
-def score(docs: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
+def score(docs: DataFrame, training: Column, rounds: int = 1) -> DataFrame:
     """Learn from the documents for which ``training`` holds, and score all of ``docs`` (doc_id, text).
 
     Words are runs without white space, A-Z lower-cased; every text has one more

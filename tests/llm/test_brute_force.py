@@ -198,7 +198,7 @@ def test_language_model_beats_word_frequency(spark):
     draw = random.Random(4)
     nouns, verbs = [f"n{k}ou" for k in range(60)], [f"v{k}en" for k in range(60)]
     rows = [(k, " ".join(draw.choice(nouns if i % 2 else verbs) for i in range(120))) for k in range(300)]
-    found = maxent.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).collect()
+    found = maxent.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1, rounds=4).collect()
     held = [r for r in found if r.doc_id % 5 == 1]
     count = Counter(w for k, t in rows if k % 5 != 1 for w in [*t.split(), None])
     n, v = sum(count.values()), len(count)
