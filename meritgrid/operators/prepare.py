@@ -7,7 +7,7 @@ group and map task, however skewed the nodes are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritgrid import schemas
@@ -98,25 +98,41 @@ def complete_hour_output(plant_raw: DataFrame, source: str | None = None) -> Dat
 def renewable_monthly_by_source(plant_raw: DataFrame) -> DataFrame:
     """Monthly generation of every feed per country, in one pass over the readings.
 
+    The readings are summed per hour and country first, with a flag for a
+    missing value; whole hours are dropped from that small table.
     Columns: source, country, period, generation_mwh.
     """
-    return (
-        complete_hour_output(plant_raw)
-        .groupBy("source", "country", "period")
-        .agg(F.sum("mwh").alias("generation_mwh"))
+    parsed = _parsed_plant(plant_raw, None).select("reading_id", "source", "ts", "period", "country", "mwh")
+    return monthly_from_hours(hourly_generation(one_per_reading(parsed)))
+
+
+def hourly_generation(readings: DataFrame) -> DataFrame:
+    """Output per feed, hour and country, and whether a reading of it was missing.
+
+    Columns: source, ts, period, country, mwh, has_missing.
+    """
+    return readings.groupBy("source", "ts", "period", "country").agg(
+        F.sum("mwh").alias("mwh"), F.max(F.col("mwh").isNull()).alias("has_missing")
     )
 
 
+def monthly_from_hours(hours: DataFrame) -> DataFrame:
+    """Monthly totals of hourly generation, without hours in which any reading of the feed was missing.
+
+    Columns: source, country, period, generation_mwh.
+    """
+    gap = F.max("has_missing").over(Window.partitionBy("source", "ts"))
+    complete = hours.withColumn("_gap", gap).where(~F.col("_gap"))
+    return complete.groupBy("source", "country", "period").agg(F.sum("mwh").alias("generation_mwh"))
+
+
 def renewable_monthly(plant_raw: DataFrame, source: str) -> DataFrame:
     """Monthly generation of one feed (``solar`` or ``wind``) per country.
 
     Columns: country, period, generation_mwh.
     """
-    return (
-        complete_hour_output(plant_raw, source)
-        .groupBy("country", "period")
-        .agg(F.sum("mwh").alias("generation_mwh"))
-    )
+    by_source = renewable_monthly_by_source(plant_raw.where(F.col("source") == source))
+    return by_source.select("country", "period", "generation_mwh")
 
 
 def plant_monthly_output(plant_raw: DataFrame) -> DataFrame:

@@ -55,10 +55,10 @@ def continent_prices(quotes: DataFrame, continent_codes: DataFrame) -> DataFrame
     Oil takes the exact median of the continent's country quotes. Other
     fuels, and Oil where a continent has no country quote, take the median
     of the continent-wide quotes whose continent is a full name, under its
-    code. Fuels outside the fuel sheet are dropped.
+    code. Quotes without a price and fuels outside the fuel sheet are dropped.
     Columns: continent, fuel, price.
     """
-    fuels = quotes.where(F.col("fuel").isin(*schemas.FUELS))
+    fuels = quotes.where(F.col("fuel").isin(*schemas.FUELS) & F.col("price").isNotNull())
     oil = (
         fuels.where((F.col("fuel") == "Oil") & (F.col("country") != "default"))
         .groupBy("continent", "fuel")

@@ -198,12 +198,17 @@ def shipment_table(shipments: DataFrame, countries: DataFrame, scenario: str) ->
     return dense.select(F.col("mwh").alias("x1"), F.col("src").alias("from"), F.col("dst").alias("to"), "period")
 
 
-def shipment_matrix(shipments: DataFrame, countries: list[str]) -> DataFrame:
+def shipment_matrix(shipments: DataFrame, scenarios: DataFrame, countries: list[str]) -> DataFrame:
     """Origin by destination matrix per scenario and period, one column per destination.
 
+    Every scenario, period and origin has a row, those that ship nothing too.
+
     Columns: scenario, period, src, then one double column per country.
     """
-    return to_wide(shipments, ["scenario", "period", "src"], "dst", "mwh", countries, fill=0.0)
+    wide = to_wide(shipments, ["scenario", "period", "src"], "dst", "mwh", countries, fill=0.0)
+    origins = scenarios.sparkSession.createDataFrame([(c,) for c in countries], "src string")
+    grid = period_grid(origins).crossJoin(scenarios.select("scenario"))
+    return grid.join(wide, ["scenario", "period", "src"], "left").fillna(0.0, countries).select(wide.columns)
 
 
 def scenario_sweep(production: DataFrame, costs: DataFrame, scenarios: DataFrame) -> DataFrame:

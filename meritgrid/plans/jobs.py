@@ -137,8 +137,10 @@ def _ingest(spark: SparkSession, checked: DataFrame, folder: str, clean_cols: li
     """
     path = f"{folder}/readings"
     columns = list(dict.fromkeys(clean_cols + quarantine_cols)) + ["outcome"]
-    write_parquet(checked.select(*columns), path, partition_by=["outcome"] + partition_by)
-    return spark.read.parquet(f"{path}/outcome=clean").select(*clean_cols)
+    checked = checked.select(*columns)
+    # Rebalancing gives each partition folder few files, and splits the large ones.
+    write_parquet(checked.hint("rebalance", "outcome", *partition_by), path, partition_by=["outcome"] + partition_by)
+    return spark.read.schema(checked.schema).parquet(path).where("outcome = 'clean'").select(*clean_cols)
 
 
 def ingest_load_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -174,8 +176,9 @@ def hourly_national_demand(spark: SparkSession, root: str) -> DataFrame:
     return DispatchModel(spark, root).hourly_demand.select("country", "ts", "demand_mwh")
 
 
-def solar_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return DispatchModel(spark, root).solar
+def solar_monthly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    m = DispatchModel(spark, root)
+    return _publish(spark, m.solar, f"{_out(spark, out, 'solar_monthly')}/solar")
 
 
 def wind_monthly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -431,7 +434,21 @@ def shipment_matrix(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     run = TradeRun(spark, root, out)
     countries = sorted(r["country"] for r in run.model.countries.collect())
-    return reports.shipment_matrix(run.shipments, countries)
+    return reports.shipment_matrix(run.shipments, run.model.scenarios, countries)
+
+
+def trade_system_cost(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cost of the trade dispatch per scenario, split into fuel, carbon and lines."""
+    run = TradeRun(spark, root, out)
+    m = run.model
+    return reports.system_cost(run.production, m.costs, reports.shipment_cost(run.shipments, m.edges, m.scenarios))
+
+
+def trade_compare_to_history(spark: SparkSession, root: str, scenario: str = "base", out: str | None = None) -> DataFrame:
+    """Annual generation of the trade dispatch against historical generation, to validate the model with trade."""
+    run = TradeRun(spark, root, out)
+    annual = validate.annual_production(run.production.where(F.col("scenario") == scenario))
+    return validate.compare_to_history(run.model.raw.power_history, annual)
 
 
 def trade_node_balance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -21,6 +21,11 @@ def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") ->
     if fmt == "csv":
         # Keep the text "NA" (a continent code); only empty fields are null.
         return reader.option("header", True).option("nullValue", "").csv(path)
+    # A changed file fails here rather than giving nulls for the columns it lacks.
+    found = {c.lower() for c in spark.read.format(fmt).load(path).columns}
+    declared = {c.lower() for c in schema.names}
+    if found != declared:
+        raise ValueError(f"{path}: missing columns {sorted(declared - found)}, unknown columns {sorted(found - declared)}")
     return reader.format(fmt).load(path)
 
 

@@ -1,8 +1,7 @@
 """Monthly national demand kept current from a stream of meter readings.
 
 Readings land as Parquet files in a folder. A Structured Streaming query
-deduplicates them by ``reading_id`` across all batches (see
-``distinct_readings`` for the exact and the bounded-state forms), keeps
+deduplicates them by ``reading_id`` across all batches, keeps
 valid national rows of modelled countries and sums them per country and
 period in streaming state.
 After every micro-batch the complete (country x period sized) result
@@ -59,33 +58,21 @@ def read_landing(spark: SparkSession, landing: str, schema, files_per_batch: int
     return reader.parquet(landing)
 
 
-def distinct_readings(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    """One row per ``reading_id`` over the whole stream (``stream`` keeps ``received_at``).
+def distinct_readings(stream: DataFrame) -> DataFrame:
+    """One row per ``reading_id`` over the whole stream.
 
-    Without ``dedup_within`` the dedup state keeps every id ever seen: a
-    copy is dropped however late it lands, nothing is dropped for lateness,
-    and the state grows with the stream (RocksDB keeps it on disk).
-
-    With ``dedup_within`` (a delay such as ``"3 days"``) the stream is
-    watermarked on ``received_at``, which a re-delivered copy repeats, and
-    an id leaves the state once arrival times have moved on by that delay.
-    The state is then bounded by the readings that arrive within the delay.
-    The result is exact as long as files land within the delay of their
-    arrival order. A row whose ``received_at`` is already behind the
-    watermark is dropped as late; for a copy, that is the right outcome.
+    The state keeps every id: a copy is dropped however late it lands, and no
+    first reading is ever dropped for lateness. The state grows with the stream
+    and lies on disk (RocksDB).
     """
-    if dedup_within is None:
-        return stream.dropDuplicates(["reading_id"])
-    return stream.withWatermark("received_at", dedup_within).dropDuplicatesWithinWatermark(["reading_id"])
+    return stream.dropDuplicates(["reading_id"])
 
 
-def monthly_demand_updates(readings: DataFrame, countries: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def monthly_demand_updates(readings: DataFrame, countries: DataFrame) -> DataFrame:
     """Streaming aggregate of national demand per country and period."""
     parsed = parse_load_readings(readings)
     valid = parsed.where(F.col("ts").isNotNull() & F.col("mwh").isNotNull() & F.col("state").isNull())
-    distinct = distinct_readings(
-        valid.select("reading_id", "country", "period", "mwh", "received_at"), dedup_within
-    ).drop("received_at")
+    distinct = distinct_readings(valid.select("reading_id", "country", "period", "mwh"))
     # Streaming runs without adaptive execution, so the model's country list
     # is broadcast explicitly: it is one row per country code (three-letter
     # codes, so at most 26 x 26 rows), and the stream is never reshuffled by
@@ -94,14 +81,14 @@ def monthly_demand_updates(readings: DataFrame, countries: DataFrame, dedup_with
     return modelled.groupBy("country", "period").agg(F.sum("mwh").alias("demand_mwh"))
 
 
-def rejected_readings(readings: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def rejected_readings(readings: DataFrame) -> DataFrame:
     """Streaming rows of readings with an unparseable time or no value, with the reason."""
     parsed = parse_load_readings(readings)
     reason = F.when(F.col("ts").isNull(), F.lit("bad_datetime")).when(F.col("mwh").isNull(), F.lit("null_mwh"))
-    rejected = parsed.select("reading_id", "node", "datetime", reason.alias("reason"), "received_at").where(
+    rejected = parsed.select("reading_id", "node", "datetime", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return distinct_readings(rejected, dedup_within).drop("received_at")
+    return distinct_readings(rejected)
 
 
 def _snapshot_writer(path: str):
@@ -119,16 +106,12 @@ def run_demand_stream(
     countries: DataFrame,
     paths: StreamPaths,
     files_per_batch: int | None = None,
-    dedup_within: str | None = None,
 ) -> None:
-    """Process every file now in ``landing`` and stop; call again to resume.
-
-    ``dedup_within`` bounds the dedup state (see ``distinct_readings``).
-    """
+    """Process every file now in ``landing`` and stop; call again to resume."""
     use_disk_backed_state(spark)
     readings = read_landing(spark, landing, schemas.LOAD_READINGS, files_per_batch)
     totals = (
-        monthly_demand_updates(readings, countries, dedup_within)
+        monthly_demand_updates(readings, countries)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{paths.checkpoint}/demand")
         .foreachBatch(_snapshot_writer(paths.result))
@@ -136,7 +119,7 @@ def run_demand_stream(
         .start()
     )
     rejects = (
-        rejected_readings(readings, dedup_within)
+        rejected_readings(readings)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", paths.quarantine)

@@ -10,30 +10,20 @@ state, dropping flagged hours, and replaces the published snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritgrid import schemas
+from meritgrid.operators.prepare import hourly_generation, monthly_from_hours
 from meritgrid.operators.readings import parse_plant_output
 from meritgrid.streaming.demand import StreamPaths, distinct_readings, read_landing, use_disk_backed_state
 
 
-def hourly_state(readings: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def hourly_state(readings: DataFrame) -> DataFrame:
     """Streaming aggregate per feed, hour and country, with a missing-reading flag."""
     parsed = parse_plant_output(readings).where(F.col("ts").isNotNull())
-    distinct = distinct_readings(
-        parsed.select("reading_id", "source", "ts", "period", "country", "mwh", "received_at"), dedup_within
-    ).drop("received_at")
-    return distinct.groupBy("source", "ts", "period", "country").agg(
-        F.sum("mwh").alias("mwh"), F.max(F.col("mwh").isNull()).alias("has_missing")
-    )
-
-
-def monthly_from_hours(hours: DataFrame) -> DataFrame:
-    """Monthly totals from hourly state, without hours where any reading of the feed was missing."""
-    gap = F.max("has_missing").over(Window.partitionBy("source", "ts"))
-    complete = hours.withColumn("_gap", gap).where(~F.col("_gap"))
-    return complete.groupBy("source", "country", "period").agg(F.sum("mwh").alias("generation_mwh"))
+    distinct = distinct_readings(parsed.select("reading_id", "source", "ts", "period", "country", "mwh"))
+    return hourly_generation(distinct)
 
 
 def run_renewable_stream(
@@ -41,19 +31,15 @@ def run_renewable_stream(
     landing: str,
     paths: StreamPaths,
     files_per_batch: int | None = None,
-    dedup_within: str | None = None,
 ) -> None:
-    """Process every file now in ``landing`` and stop; call again to resume.
-
-    ``dedup_within`` bounds the dedup state (see ``distinct_readings``).
-    """
+    """Process every file now in ``landing`` and stop; call again to resume."""
     use_disk_backed_state(spark)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         monthly_from_hours(batch).write.mode("overwrite").parquet(paths.result)
 
     query = (
-        hourly_state(read_landing(spark, landing, schemas.PLANT_OUTPUT, files_per_batch), dedup_within)
+        hourly_state(read_landing(spark, landing, schemas.PLANT_OUTPUT, files_per_batch))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{paths.checkpoint}/renewables")
         .foreachBatch(publish)

@@ -1,13 +1,13 @@
 """Merge batches of meter readings into a stored monthly demand table.
 
-Each micro-batch of the reading stream is deduplicated against every
-earlier batch (streaming dedup state keyed by ``reading_id``), reduced to a
-per (country, period) delta and merged into the stored table by key:
-existing country-months are updated, new ones inserted. The merge writes a
-new version of the table, then the ids it applied, then a commit marker;
-a batch whose marker exists is skipped, so a batch replayed after a stop
-never counts twice. The stored table is bounded by countries x periods,
-so each merge is a small full outer join.
+The store keeps the id of every reading it has applied, filed by arrival date. A
+re-delivered reading repeats its arrival time, so each batch is compared with
+the ids of just the dates it holds, however late it lands; what is new is
+reduced to a (country, period) delta and merged by key. A merge writes a new
+version of the table, then the ids it applied, then a commit marker. A batch that
+is replayed after a stop, or after the stream's own checkpoint was lost, finds
+its ids in the store and changes nothing. The stored table is bounded by
+countries x periods, so each merge is a small full outer join.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from meritgrid import schemas
 from meritgrid.operators.readings import parse_load_readings
-from meritgrid.streaming.demand import distinct_readings, read_landing, use_disk_backed_state
+from meritgrid.streaming.demand import read_landing
 
 MONTHLY_SCHEMA = "country string, period int, demand_mwh double"
 
@@ -37,10 +37,10 @@ class MonthlyDemandStore:
             return None
 
     def last_commit(self) -> int | None:
-        commits = self._read(f"{self.root}/commits", "batch_id long")
+        commits = self._read(f"{self.root}/commits", "version long")
         if commits is None:
             return None
-        return commits.agg(F.max("batch_id")).first()[0]
+        return commits.agg(F.max("version")).first()[0]
 
     def current(self) -> DataFrame:
         """The stored table as of the last committed batch."""
@@ -50,44 +50,50 @@ class MonthlyDemandStore:
         return self.spark.read.schema(MONTHLY_SCHEMA).parquet(f"{self.root}/monthly/v={last}")
 
     def applied_ids(self) -> DataFrame:
-        """Reading ids applied by committed batches: reading_id, batch_id."""
-        ids = self._read(f"{self.root}/ids", "reading_id long, batch_id long")
-        last = self.last_commit()
+        """Reading ids that committed versions hold: reading_id, arrived (date), v (version)."""
+        schema = "reading_id long, v long, arrived date"
+        ids, last = self._read(f"{self.root}/ids", schema), self.last_commit()
         if ids is None or last is None:
-            return self.spark.createDataFrame([], "reading_id long, batch_id long")
-        return ids.where(F.col("batch_id") <= last)
+            return self.spark.createDataFrame([], schema)
+        return ids.where(F.col("v") <= last)
 
-    def merge(self, readings: DataFrame, batch_id: int) -> bool:
-        """Merge new distinct readings (reading_id, country, period, mwh); False if already applied."""
+    def merge(self, readings: DataFrame) -> bool:
+        """Merge readings (reading_id, country, period, mwh, received_at); False if the store holds them all."""
         last = self.last_commit()
-        if last is not None and batch_id <= last:
-            return False
+        version = 0 if last is None else last + 1
+        readings = readings.dropDuplicates(["reading_id"]).withColumn("arrived", F.to_date("received_at"))
         readings = readings.persist()
         try:
-            delta = readings.groupBy("country", "period").agg(F.sum("mwh").alias("_delta"))
+            dates = [r[0] for r in readings.select("arrived").distinct().collect()]  # the arrival dates of one batch
+            known = self.applied_ids().where(F.col("arrived").isin(dates)).select("reading_id", "arrived")
+            new = readings.join(known, ["reading_id", "arrived"], "left_anti").persist()
+            if new.isEmpty():
+                return False
+            delta = new.groupBy("country", "period").agg(F.sum("mwh").alias("_delta"))
             merged = self.current().join(delta, ["country", "period"], "full_outer").select(
                 "country", "period",
                 (F.coalesce("demand_mwh", F.lit(0.0)) + F.coalesce("_delta", F.lit(0.0))).alias("demand_mwh"),
             )
-            merged.write.mode("overwrite").parquet(f"{self.root}/monthly/v={batch_id}")
-            readings.select("reading_id").write.mode("overwrite").parquet(f"{self.root}/ids/batch_id={batch_id}")
-            marker = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+            merged.write.mode("overwrite").parquet(f"{self.root}/monthly/v={version}")
+            ids = new.select("reading_id", "arrived").repartition("arrived")
+            ids.write.mode("overwrite").partitionBy("arrived").parquet(f"{self.root}/ids/v={version}")
+            marker = self.spark.createDataFrame([(version,)], "version long")
             marker.write.mode("append").parquet(f"{self.root}/commits")
+            new.unpersist()
         finally:
             readings.unpersist()
         return True
 
 
-def new_national_readings(readings: DataFrame, countries: DataFrame, dedup_within: str | None = None) -> DataFrame:
-    """Valid national readings of modelled countries, each reading id once over the stream."""
+def national_readings(readings: DataFrame, countries: DataFrame) -> DataFrame:
+    """Valid national readings of modelled countries: reading_id, country, period, mwh, received_at."""
     parsed = parse_load_readings(readings)
     valid = parsed.where(F.col("ts").isNotNull() & F.col("mwh").isNotNull() & F.col("state").isNull())
-    distinct = distinct_readings(
-        valid.select("reading_id", "country", "period", "mwh", "received_at"), dedup_within
-    ).drop("received_at")
     # One row per country code (at most 26 x 26), broadcast so the batch is
     # never reshuffled by country; see monthly_demand_updates.
-    return distinct.join(F.broadcast(countries.select("country")), "country", "left_semi")
+    return valid.select("reading_id", "country", "period", "mwh", "received_at").join(
+        F.broadcast(countries.select("country")), "country", "left_semi"
+    )
 
 
 def run_upsert_stream(
@@ -97,20 +103,13 @@ def run_upsert_stream(
     store: MonthlyDemandStore,
     checkpoint: str,
     files_per_batch: int | None = None,
-    dedup_within: str | None = None,
 ) -> None:
-    """Merge every batch now in ``landing`` into ``store`` and stop; call again to resume.
-
-    ``dedup_within`` bounds the dedup state (see ``distinct_readings``).
-    """
-    use_disk_backed_state(spark)
+    """Merge every batch now in ``landing`` into ``store`` and stop; call again to resume."""
     query = (
-        new_national_readings(
-            read_landing(spark, landing, schemas.LOAD_READINGS, files_per_batch), countries, dedup_within
-        )
+        national_readings(read_landing(spark, landing, schemas.LOAD_READINGS, files_per_batch), countries)
         .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: store.merge(batch, batch_id))
+        .foreachBatch(lambda batch, _: store.merge(batch))
         .trigger(availableNow=True)
         .start()
     )

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from meritgrid import schemas
 from meritgrid.operators import readings
 from meritgrid.plans import jobs
 from meritgrid.sources.tables import RawTables
@@ -57,3 +58,18 @@ def test_full_run_shares_its_inputs_between_stages(spark, data_dir, tmp_path):
         assert row.trade_cost == pytest.approx(trade[scenario], rel=1e-12)
         assert row.isolated_cost == pytest.approx(isolated[scenario], rel=1e-12)
         assert row.trade_cost <= row.isolated_cost * (1 + 1e-12)
+
+
+def test_feed_without_a_valid_reading_gives_an_empty_table(spark, tmp_path):
+    rows = [(1, 10, "n/a", "NA-AAA", 5.0, None)]
+    spark.createDataFrame(rows, schemas.LOAD_READINGS).write.parquet(f"{tmp_path}/load_readings.parquet")
+    found = jobs.ingest_load_readings(spark, str(tmp_path), f"{tmp_path}/out")
+    assert found.isEmpty() and "period" in found.columns
+
+
+def test_changed_columns_are_an_error(spark, tmp_path):
+    columns = [f.name for f in schemas.RAW_TABLES["fuel_costs"].fields]
+    kept = ", ".join(f"'1' AS `{c}`" for c in columns if c != "Gas")
+    spark.sql(f"SELECT {kept}, '1' AS Fusion").write.parquet(f"{tmp_path}/fuel_costs.parquet")
+    with pytest.raises(ValueError, match="gas.*fusion"):
+        jobs.fuel_params(spark, str(tmp_path))

@@ -67,8 +67,8 @@ def test_upsert_skips_replayed_batches(spark):
     spark.createDataFrame(LOAD_SECOND, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
     run_upsert_stream(spark, landing, countries, store, os.path.join(folder, "ckpt"))
     before = store.current().collect()
-    # A batch id that is already committed is not merged again.
-    assert store.merge(spark.createDataFrame([(99, "AAA", 1, 1000.0)], "reading_id long, country string, period int, mwh double"), 0) is False
+    # Readings that the store holds are not merged again, even by a stream that has lost its checkpoint.
+    run_upsert_stream(spark, landing, countries, store, os.path.join(folder, "new-ckpt"))
     assert_same_rows(store.current().collect(), before)
     batch = prepare.demand_monthly(spark.createDataFrame(LOAD_FIRST + LOAD_SECOND, schemas.LOAD_READINGS), countries)
     assert_same_rows(before, batch.collect())
@@ -104,41 +104,26 @@ def test_renewable_stream_drops_hours_when_a_null_arrives_late(spark):
     assert final[("solar", "AAA")] == prepare.renewable_monthly(raw, "solar").first().generation_mwh
 
 
-def test_bounded_dedup_state_matches_batch_for_ordered_arrivals(spark):
-    # Arrival times only grow from batch to batch, so a 30-day dedup window
-    # gives the exact answer while letting old ids leave the state.
+def test_first_readings_count_however_late_they_land(spark):
     folder = _folder()
     landing = os.path.join(folder, "landing")
     countries = spark.createDataFrame([("AAA",), ("BBB",)], "country string")
-    paths = StreamPaths(os.path.join(folder, "job"))
-    spark.createDataFrame(LOAD_FIRST, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
-    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
-    spark.createDataFrame(LOAD_SECOND, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
-    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
-    batch = prepare.demand_monthly(spark.createDataFrame(LOAD_FIRST + LOAD_SECOND, schemas.LOAD_READINGS), countries)
-    assert_same_rows(published_demand(spark, paths).collect(), batch.collect())
-    # A copy of reading 1 landing after its id left the state is behind the
-    # watermark (it repeats the first arrival time), so it is not counted again.
-    spark.createDataFrame([LOAD_FIRST[0]], schemas.LOAD_READINGS).write.mode("append").parquet(landing)
-    run_demand_stream(spark, landing, countries, paths, dedup_within="30 days")
+    paths, store = StreamPaths(os.path.join(folder, "job")), MonthlyDemandStore(spark, os.path.join(folder, "store"))
+    early = (LOAD_FIRST[0][0] + 1000, *LOAD_FIRST[0][1:-1], T0 - dt.timedelta(days=60))
+    for rows in (LOAD_FIRST, [early], [early, LOAD_FIRST[0]]):
+        spark.createDataFrame(rows, schemas.LOAD_READINGS).write.mode("append").parquet(landing)
+        run_demand_stream(spark, landing, countries, paths)
+        run_upsert_stream(spark, landing, countries, store, os.path.join(folder, "ckpt"))
+    batch = prepare.demand_monthly(spark.createDataFrame([*LOAD_FIRST, early], schemas.LOAD_READINGS), countries)
     assert_same_rows(published_demand(spark, paths).collect(), batch.collect())
+    assert_same_rows(store.current().collect(), batch.collect())
 
 
-def test_bounded_dedup_state_in_renewables_and_upsert(spark):
+def test_upsert_continues_after_a_stop_before_the_commit(spark):
     folder = _folder()
-    landing = os.path.join(folder, "plant")
-    paths = StreamPaths(os.path.join(folder, "job"))
-    for rows in (PLANT_FIRST, PLANT_SECOND):
-        spark.createDataFrame(rows, schemas.PLANT_OUTPUT).write.mode("append").parquet(landing)
-        run_renewable_stream(spark, landing, paths, dedup_within="1 day")
-    final = {(r.source, r.country): r.generation_mwh for r in published_renewables(spark, paths).collect()}
-    assert final == {("solar", "AAA"): 5.0, ("wind", "AAA"): 8.0}
-
-    load = os.path.join(folder, "load")
-    countries = spark.createDataFrame([("AAA",), ("BBB",)], "country string")
     store = MonthlyDemandStore(spark, os.path.join(folder, "store"))
-    for rows in (LOAD_FIRST, LOAD_SECOND):
-        spark.createDataFrame(rows, schemas.LOAD_READINGS).write.mode("append").parquet(load)
-        run_upsert_stream(spark, load, countries, store, os.path.join(folder, "ckpt"), dedup_within="30 days")
-    batch = prepare.demand_monthly(spark.createDataFrame(LOAD_FIRST + LOAD_SECOND, schemas.LOAD_READINGS), countries)
-    assert_same_rows(store.current().collect(), batch.collect())
+    rows = spark.createDataFrame([(1, "AAA", 1, 5.0, T0), (1, "AAA", 1, 5.0, T0), (2, "AAA", 1, 2.0, T0)], "reading_id long, country string, period int, mwh double, received_at timestamp")
+    # What a merge leaves that stopped after it wrote its ids.
+    rows.selectExpr("reading_id", "to_date(received_at) arrived").write.partitionBy("arrived").parquet(os.path.join(folder, "store/ids/v=0"))
+    assert store.merge(rows) and not store.merge(rows)
+    assert [tuple(r) for r in store.current().collect()] == [("AAA", 1, 7.0)]
