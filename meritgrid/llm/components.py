@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 from meritgrid.workspace import run_folder
 
 
+#: Folders that this process has written.
+_WRITTEN: set[str] = set()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into the shared run folder and read it back, so that a lost executor costs no recomputation."""
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN.update(f.rpartition("/")[0] for f in table.inputFiles()[:1])
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` wrote in this run and that nothing reads any more."""
+    for table in tables:
+        for folder in {f.rpartition("/")[0] for f in table.inputFiles()} & _WRITTEN:
+            path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            _WRITTEN.discard(folder)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,6 +45,9 @@ def components(links: DataFrame) -> DataFrame:
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
         new = spread.join(onward, "component", "left").select("node", F.least("component", F.coalesce("further", "component")).alias("component"))
         new = stored(new, "labels")
-        if new.exceptAll(labels).isEmpty():
+        done = new.exceptAll(labels).isEmpty()
+        discard(labels)
+        if done:
+            discard(both)
             return new
         labels = new

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meritgrid.llm.components import stored
+
 GRAM = 5
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -51,13 +53,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, max_
     short = [r[0] for r in tests.where((F.size("words") > 0) & (F.size("words") < window)).select(F.size("words")).distinct().collect()]  # fewer than window numbers
 
     suspects = _fingerprints(texts, "doc_id", window).join(_fingerprints(tests, "item", window).select("print").distinct(), "print", "left_semi").select("doc_id")
+    # Stored, their size is known, so that few suspects are sent to the texts instead of all texts to them.
+    suspects = stored(suspects.distinct(), "suspects")
     runs = None
     for length in sorted({window, *short}):
         tested = tests.where(F.size("words") >= window if length == window else F.size("words") == length)
         tested = tested.select("item", F.explode(_grams("words", length)).alias("run")).distinct()
         held = texts
         if length == window:
-            held = texts.join(suspects.distinct().withColumnRenamed("doc_id", "suspect"), F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
+            held = texts.join(suspects.withColumnRenamed("doc_id", "suspect"), F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
         held = held.select("doc_id", F.posexplode(_grams("words", length)).alias("start", "run"))
         found = held.join(tested, "run").select("doc_id", "start", (F.col("start") + length).alias("end"), "item")
         runs = found if runs is None else runs.unionByName(found)
@@ -81,4 +85,5 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, max_
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The documents that are not contaminated; all columns stay."""
     bad = find_contamination(docs, items, **settings).where("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
+    bad = stored(bad, "contaminated")
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")), "left_anti")

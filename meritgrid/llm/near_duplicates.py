@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from meritgrid.llm.components import components, stored
+from meritgrid.llm.components import components, discard, stored
 from meritgrid.llm.rolling import FOLD, RangeHash, shingles, slices, words
 
 #: Values in a sketch.
@@ -160,6 +160,7 @@ def find_groups(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFram
     cross = _across_groups(sets.join(doubt, "id"), similarity)
     cross = cross.join(x, "a").join(y, "b").where(_may_match(F.col("ra"), F.col("rb"), similarity)).select("a", "b")
     groups = components(links.union(_linked(cross, sets, percent)))
+    discard(reps, listed, near, sets, links)
 
     named = classes.join(groups, F.col("rep") == F.col("node"), "left").select("digest", F.coalesce("component", "rep").alias("group"))
     joined = sketches.select("doc_id", "n", "digest").join(named, "digest", "left")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct pieces whose ids a worker keeps; beyond that it starts anew.
-KEEP_PIECES = 900_000
+KEEP_PIECES = 600_000
 #: Tokens on which a window and a half must agree at each side of a join.
 AGREE = 4
 #: How byte-level vocabularies split a text unless their file states a pattern.
