@@ -399,6 +399,7 @@ quotes AS (""" + PRICE_QUOTES + """),
 sheet_quotes AS (
   SELECT * FROM quotes
   WHERE fuel IN ('Bio', 'Coa', 'Cog', 'Csp', 'Gas', 'Geo', 'Hyd', 'Nuc', 'Oil', 'Oth', 'Pet', 'Sto', 'Was', 'Wav', 'Wof')
+    AND price IS NOT NULL
 ),
 oil AS (
   SELECT continent, fuel, median(price) AS price FROM sheet_quotes
