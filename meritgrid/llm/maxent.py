@@ -2,14 +2,15 @@
 
 The probability of a word is that of its class, given the words before it, times
 that of the word within its class. Class scores are sums of weights of hashed
-features: the last word, the last two together, and the one before the last by
-itself (a skip). The most frequent words are classes of their own; the
+features: the last word, the last two together, and the words two and three back
+by themselves (skips). The table of weights grows with the vocabulary, so that a
+larger corpus does not crowd its features together. The most frequent words are classes of their own; the
 others are classed by their last letters, so rare and unseen words have a class.
 Within a class only a bias per word is fitted, whose best value is known: the
 word's smoothed share of the class.
 
 Tasks follow the gradient over their part of the corpus and their weights are
-averaged, once or for several rounds. Word counts cover the whole training corpus and stay
+averaged, for a few rounds. Word counts cover the whole training corpus and stay
 distributed: a fixed number of frequent words is sent to every task, and the
 counts of all other words are joined.
 """
@@ -28,10 +29,12 @@ from pyspark.sql import functions as F
 from meritgrid.llm.components import stored
 from meritgrid.llm.rolling import FOLD, RangeHash, mix, slices, words
 
-SINGLE = 16  # frequent words with a class of their own
-ENDINGS = 16  # classes by last letters
+SINGLE = 32  # frequent words with a class of their own
+ENDINGS = 32  # classes by last letters
 CLASSES = SINGLE + ENDINGS
-FEATURES = 1 << 14
+LEAST_ROWS = 1 << 14  # of the table of weights
+TAUGHT = CLASSES  # a word that occurs so often, once for each weight of a row, adds a row to the table
+BLOCK = 1 << 12  # rows that are averaged together
 FREQUENT = 1 << 18  # words whose counts every task gets
 END = np.uint64(0x0E0D)  # stands for the end of a text, and before its beginning
 BATCH = 2048
@@ -40,7 +43,7 @@ RATE = 0.08
 
 @dataclass
 class Model:
-    weights: np.ndarray  # FEATURES x CLASSES
+    weights: np.ndarray  # rows of the hashed features x CLASSES
     bias: np.ndarray  # log of each class's share
     single: np.ndarray  # hashes of the words that are classes, in order
     frequent: np.ndarray  # hashes of frequent words, in order
@@ -65,15 +68,15 @@ def _classes(model: Model, tokens: np.ndarray, ending: np.ndarray) -> np.ndarray
     return np.where(model.single[at] == tokens, at, SINGLE + ending)
 
 
-def _features(rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The hashed features of the words before each token."""
+def _features(rows: np.ndarray, tokens: np.ndarray, size: int) -> np.ndarray:
+    """The hashed features of the words before each token, as rows of a table of ``size`` rows (a power of two)."""
     back = []
-    for k in (1, 2):
+    for k in (1, 2, 3):
         before = np.full(len(tokens), END)
         before[k:] = np.where(rows[k:] == rows[:-k], tokens[:-k], END)
         back.append(before)
-    named = (back[0] + np.uint64(1), mix(back[0]) + back[1], back[1] + np.uint64(2))
-    return np.stack([(mix(x) % np.uint64(FEATURES)).astype(np.int64) for x in named])
+    named = (back[0] + np.uint64(1), mix(back[0]) + back[1], back[1] + np.uint64(2), back[2] + np.uint64(3))
+    return np.stack([(mix(x) & np.uint64(size - 1)).astype(np.int64) for x in named])
 
 
 def _probabilities(model: Model, features: np.ndarray) -> np.ndarray:
@@ -86,22 +89,36 @@ def _probabilities(model: Model, features: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sums of runs of rows that begin at ``first``. Most runs are short, so they are added up side by side."""
+    size = np.diff(np.append(first, len(values)))
+    total = values.take(first, 0)
+    for k in np.flatnonzero(size > 8).tolist():
+        total[k] = np.ones(size[k], np.float32) @ values[first[k] : first[k] + size[k]]
+    short = np.flatnonzero(size <= 8)
+    for j in range(1, 8):
+        short = short[size[short] > j]
+        total[short] += values.take(first[short] + j, 0)
+    return total
+
+
 def _follow_gradient(model: Model, batches: Iterator[pa.RecordBatch]) -> int:
     """Fit the weights to the texts, batch by batch; the number of tokens seen."""
-    squares, seen, draw = np.full(FEATURES, 1.0, np.float32), 0, np.random.default_rng(0)
+    squares, seen, draw = np.full(len(model.weights), 1.0, np.float32), 0, np.random.default_rng(0)
     for batch in batches:
         for rows, tokens, ending in _tokens(batch.column(0)):
-            features, true = _features(rows, tokens), _classes(model, tokens, ending)
+            features, true = _features(rows, tokens, len(model.weights)), _classes(model, tokens, ending)
             order = draw.permutation(len(tokens))
             for part in np.array_split(order, max(1, len(order) // BATCH)):
                 slope = _probabilities(model, features[:, part])
                 slope[np.arange(len(part)), true[part]] -= 1
                 for f in features[:, part]:
-                    by = np.argsort(f, kind="stable")
+                    by = np.argsort(f)
                     first = np.flatnonzero(np.diff(f[by], prepend=-1))
-                    total, at = np.add.reduceat(slope.take(by, 0), first, axis=0), f[by[first]]
-                    squares[at] += (total * total).sum(1)
-                    model.weights[at] -= RATE * CLASSES**0.5 * total / np.sqrt(squares[at])[:, None]
+                    total, at = _row_sums(slope.take(by, 0), first), f[by[first]]
+                    squares[at] += np.einsum("ij,ij->i", total, total)
+                    total *= (RATE * CLASSES**0.5 / np.sqrt(squares[at]))[:, None]
+                    model.weights[at] -= total
             seen += len(tokens)
     return seen
 
@@ -120,7 +137,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counted, "word long, ending int, count long").groupBy("word", "ending").agg(F.sum("count").alias("count"))
 
 
-def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> Model:
+def train(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
     """Fit a model to the whole texts of ``docs``, whose words ``counts`` holds."""
     context = docs.sparkSession.sparkContext
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
@@ -129,16 +146,16 @@ def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> Model:
     if not len(single):
         single = np.array([END])
     own = F.col("word").isin([int(x) for x in single.view(np.int64)])
-    sizes = counts.groupBy(F.when(own, F.col("word")).alias("single"), F.when(~own, F.col("ending")).alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()
+    sizes = counts.groupBy(F.when(own, F.col("word")).alias("single"), F.when(~own, F.col("ending")).alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("v"), F.count_if(F.col("count") >= TAUGHT).alias("taught")).collect()
     total, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in sizes:  # at most one row for each class
         at = SINGLE + r["ending"] if r["single"] is None else int(np.searchsorted(single, np.int64(r["single"]).view(np.uint64)))
         total[at], kinds[at] = r["n"], r["v"]
+    size = max(LEAST_ROWS, 1 << sum(r["taught"] for r in sizes).bit_length())
     unseen = np.where(np.arange(CLASSES) < SINGLE, 0, 1)
     bias = np.log((total + 0.5 * unseen) / (total + 0.5 * unseen).sum() + 1e-12).astype(np.float32)
-    model = Model(np.zeros((FEATURES, CLASSES), np.float32), bias, single, word[order], np.log10(count[order] + 0.5), np.log10(np.maximum(total + 0.5 * (kinds + unseen), 0.5)))
+    model = Model(np.zeros((size, CLASSES), np.float32), bias, single, word[order], np.log10(count[order] + 0.5), np.log10(np.maximum(total + 0.5 * (kinds + unseen), 0.5)))
 
-    blocks = 16
     for _ in range(rounds):
         shared = context.broadcast(model)
 
@@ -146,7 +163,7 @@ def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> Model:
             given = shared.value
             own = Model(given.weights.copy(), given.bias, given.single, given.frequent, given.log_counts, given.log_sizes)
             if n := _follow_gradient(own, batches):
-                for k, block in enumerate(np.split(own.weights, blocks)):
+                for k, block in enumerate(np.split(own.weights, size // BLOCK)):
                     yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([n], pa.int64()), pa.array([block.astype(np.float16).tobytes()])], ["block", "n", "weights"])
 
         def averaged(rows: pa.Table) -> pa.Table:
@@ -157,12 +174,11 @@ def train(docs: DataFrame, counts: DataFrame, rounds: int = 1) -> Model:
         # A few long tasks for each core: every one of them returns a whole set of weights.
         parts = docs.select("text").coalesce(2 * context.defaultParallelism).mapInArrow(fitted, "block int, n long, weights binary")
         for row in parts.groupBy("block").applyInArrow(averaged, "block int, weights binary").collect():
-            size = FEATURES // blocks
-            model.weights[row["block"] * size : (row["block"] + 1) * size] = np.frombuffer(row["weights"], np.float32).reshape(size, CLASSES)
+            model.weights[row["block"] * BLOCK : (row["block"] + 1) * BLOCK] = np.frombuffer(row["weights"], np.float32).reshape(BLOCK, CLASSES)
     return model
 
 
-def score(docs: DataFrame, training: Column, rounds: int = 1) -> DataFrame:
+def score(docs: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
     """Learn from the documents for which ``training`` holds, and score all of ``docs`` (doc_id, text).
 
     Words are runs without white space, A-Z lower-cased; every text has one more
@@ -184,7 +200,7 @@ def score(docs: DataFrame, training: Column, rounds: int = 1) -> DataFrame:
         for batch in batches:
             for rows, tokens, ending in _tokens(batch.column(0)):
                 first, size = int(rows[0]), int(rows[-1] - rows[0]) + 1
-                own, classes, features = rows - first, _classes(given, tokens, ending), _features(rows, tokens)
+                own, classes, features = rows - first, _classes(given, tokens, ending), _features(rows, tokens, len(given.weights))
                 chance = np.concatenate([_probabilities(given, features[:, k : k + BATCH])[np.arange(len(classes[k : k + BATCH])), classes[k : k + BATCH]] for k in range(0, len(tokens), BATCH)])
                 context = np.bincount(own, np.log10(np.maximum(chance, 1e-30)) - given.log_sizes[classes], size)
                 at = np.minimum(np.searchsorted(given.frequent, tokens), max(len(given.frequent) - 1, 0))

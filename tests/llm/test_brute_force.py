@@ -198,7 +198,7 @@ def test_language_model_beats_word_frequency(spark):
     draw = random.Random(4)
     nouns, verbs = [f"n{k}ou" for k in range(60)], [f"v{k}en" for k in range(60)]
     rows = [(k, " ".join(draw.choice(nouns if i % 2 else verbs) for i in range(120))) for k in range(300)]
-    found = maxent.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1, rounds=4).collect()
+    found = maxent.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).collect()
     held = [r for r in found if r.doc_id % 5 == 1]
     count = Counter(w for k, t in rows if k % 5 != 1 for w in [*t.split(), None])
     n, v = sum(count.values()), len(count)
@@ -208,6 +208,23 @@ def test_language_model_beats_word_frequency(spark):
         assert r.score > r.base_score + 0.5 * np.log10(2) * r.n_tokens  # knowing what follows what halves the choice
 
 
+def test_language_model_looks_three_words_back(spark):
+    draw, rows = random.Random(8), []
+    for k in range(300):
+        kinds = [draw.random() < 0.5 for _ in range(3)]
+        while len(kinds) < 120:
+            kinds.append(not kinds[-3])  # the two words between say nothing about it
+        rows.append((k, " ".join(f"n{draw.randrange(60)}ou" if x else f"v{draw.randrange(60)}en" for x in kinds)))
+    found = maxent.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1).where("doc_id % 5 = 1").collect()
+    assert sum(r.score - r.base_score for r in found) > 0.5 * np.log10(2) * sum(r.n_tokens for r in found)
+
+
+def test_language_model_grows_with_the_vocabulary(spark):
+    texts = spark.createDataFrame([("one two",)], "text string")
+    counts = spark.range(40_000).selectExpr("id AS word", "cast(id % 32 AS int) AS ending", "100L AS count")
+    assert len(maxent.train(texts, counts).weights) >= 40_000 > len(maxent.train(texts, counts.limit(50)).weights)
+
+
 def test_urls(spark):
     assert urls.count_terms("http://a.com/free-casino/casino") == (0, 2)
     assert urls.count_terms("http://sussex.ac.uk/freedom") == (0, 0)
