@@ -35,6 +35,7 @@ RETAINED = 64
 #: Bits of the fixed-size filter that keeps other texts out of a shuffle.
 FILTER_BITS = 1 << 23
 _KEEP_BYTES = 5
+_TOP = np.uint64(1 << 63)  # flipped, it gives signed numbers the order of the unsigned hashes
 
 
 def _sets(texts: pa.Array, length: int):
@@ -63,7 +64,7 @@ def sketch(docs: DataFrame, length: int = 5) -> DataFrame:
 
     def sketches(batches):
         for batch in batches:
-            own = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, s[:RETAINED].view(np.int64)) for s in _sets(batch.column(1), length)]
+            own = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None, (s[:RETAINED] ^ _TOP).view(np.int64)) for s in _sets(batch.column(1), length)]
             n, digest, least = zip(*own) if own else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int32()), pa.array(digest, pa.binary()), pa.array(least, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "retained"])
 

@@ -100,6 +100,15 @@ def test_large_group_of_near_copies(spark):
     assert len(linked) > 50 and {found[k] for k in linked} == {found[1000]}
 
 
+def test_texts_that_hold_a_shorter_one(spark):
+    rows = []
+    for k in range(3000):  # 99 shingles, and the same with 33 more: a similarity of exactly 0.75
+        text = [f"{k}w{i}" for i in range(136)]
+        rows += [(2 * k, " ".join(text[:103])), (2 * k + 1, " ".join(text))]
+    found = near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_substrings(docs, texts):
     seen, left = set(), {}
     for k, t in sorted(texts.items()):
