@@ -2,23 +2,30 @@
 
 The unit is a line, or a sentence within a longer line. Each unit's letters and
 digits are hashed; the earliest unit of each hash, by doc_id and then position,
-stays. The others go where they form a run of at least ``min_words`` words, so
-that short phrases that many texts share by chance are left alone.
+stays. Runs of the others grow over the words that their neighbours share with the
+neighbours of the earliest unit, because passages also begin and end within
+sentences. They go if they then have at least ``min_words`` words, so that short
+phrases that many texts share by chance are left alone.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritgrid.llm.components import stored
 from meritgrid.llm.rolling import FOLD, WHITE, RangeHash, slices
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_WORD = re.compile(r"[^ \t-\r]*[0-9A-Za-z\x80-\U0010ffff][^ \t-\r]*")
+_PLAIN = {c: chr(FOLD[c]) if _LETTERS[c] else None for c in range(128)}
 
 
 def cut_units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -50,6 +57,46 @@ def cut_units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner, chars[begin] - at, chars[end] - at, n_words, RangeHash(FOLD[data[content]]).ranges(first, last)
 
 
+def shared_words(own: str, other: str, backwards: bool) -> tuple[int, int]:
+    """How many words two texts share from their beginning, or backwards from their end, and their characters in ``own``."""
+    mine, theirs = list(_WORD.finditer(own)), _WORD.findall(other)
+    if backwards:
+        mine.reverse()
+        theirs.reverse()
+    n = 0
+    while n < min(len(mine), len(theirs)) and mine[n][0].translate(_PLAIN) == theirs[n].translate(_PLAIN):
+        n += 1
+    return n, 0 if not n else len(own) - mine[n - 1].start() if backwards else mine[n - 1].end()
+
+
+def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``runs`` with start, end and n after they grow on both sides; those without a doc_id stay as they are."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    side = lambda back, low, high, of, a, b: F.struct(F.lit(back).alias("back"), low.alias("low"), high.alias("high"), of.alias("of"), a.alias("a"), b.alias("b"))
+    c = F.col
+    left = side(True, c("left.before"), c("start"), c("left.first.doc_id"), c("left.first.before"), c("left.first.start"))
+    right = side(False, c("end"), c("right.after"), c("right.first.doc_id"), c("right.first.end"), c("right.first.after"))
+    sides = runs.select("doc_id", "run", "start", "end", "n", F.explode(F.array(left, right)).alias("s")).select("doc_id", "run", "start", "end", "n", "s.*")
+    wanted = sides.select("doc_id", "low", "high").union(sides.select("of", "a", "b")).where("doc_id is not null and low < high")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("places"))
+    cut = F.transform("places", lambda p: F.struct(p["low"].alias("low"), p["high"].alias("high"), F.substring("text", p["low"] + 1, p["high"] - p["low"]).alias("edge")))
+    edges = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(cut).alias("e")).select("doc_id", "e.*")
+    # Different texts with one doc_id have no certain neighbours.
+    edges = stored(edges.groupBy("doc_id", "low", "high").agg(F.min("edge").alias("edge"), F.max("edge").alias("_other")).where("edge = _other").drop("_other"), "edges")
+
+    def compared(batches):
+        for batch in batches:
+            found = [shared_words(x or "", y or "", b) for x, y, b in zip(*(batch.column(k).to_pylist() for k in (5, 6, 7)))]
+            n, size = (np.array(x, np.int32) for x in zip(*found)) if found else (np.zeros(0, np.int32),) * 2
+            back = batch.column(7).to_numpy(zero_copy_only=False)
+            start, end = batch.column(2).to_numpy() - size * back, batch.column(3).to_numpy() + size * ~back
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), batch.column(4), pa.array(n)], ["doc_id", "run", "start", "end", "n", "more"])
+
+    both = sides.join(edges.withColumnRenamed("edge", "own"), ["doc_id", "low", "high"], "left").join(edges.toDF("of", "a", "b", "other"), ["of", "a", "b"], "left")
+    both = both.select("doc_id", "run", "start", "end", "n", "own", "other", "back").mapInArrow(compared, f"doc_id {kind}, run long, start int, end int, n long, more int")
+    return both.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("n") + F.sum("more")).alias("n"))
+
+
 def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Remove from each text the passages that an earlier one holds; all columns stay.
 
@@ -64,19 +111,31 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
         for batch in batches:
             for row, data, bounds in slices(batch.column(1)):
                 owner, start, end, n, digest = cut_units(data, bounds)
+                same = owner[1:] == owner[:-1]
+                before, after = start.copy(), end.copy()
+                before[1:][same], after[:-1][same] = start[:-1][same], end[1:][same]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner + row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(digest.view(np.int64))],
-                    ["doc_id", "start", "end", "n", "digest"],
+                    [batch.column(0).take(pa.array(owner + row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(digest.view(np.int64)), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32))],
+                    ["doc_id", "start", "end", "n", "digest", "before", "after"],
                 )
 
-    cut = docs.select("doc_id", "text").mapInArrow(units, f"doc_id {kind}, start int, end int, n int, digest long")
+    cut = docs.select("doc_id", "text").mapInArrow(units, f"doc_id {kind}, start int, end int, n int, digest long, before int, after int")
     place = F.struct("doc_id", "start")
-    first = cut.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("digest", "first")
-    later = cut.join(first, "digest").where(place > F.col("first")).select("doc_id", "start", "end", "n").distinct()
+    whole = F.struct("doc_id", "start", "end", "before", "after")
+    first = cut.groupBy("digest").agg(F.min(whole).alias("first"), F.max(whole).alias("last")).where("first < last").select("digest", "first")
+    later = cut.join(first, "digest").where(place > F.struct("first.doc_id", "first.start"))
+    later = later.groupBy("doc_id", "start", "end", "n").agg(F.min(F.struct("before", "after", "first")).alias("near"))
     order = Window.partitionBy("doc_id").orderBy("start")
     later = later.withColumn("new", (F.lag("end", 1, -1).over(order) != F.col("start")).cast("int"))
     later = later.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = later.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).where(F.col("n") >= min_words)
+    runs = later.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"), F.min_by("near", "start").alias("left"), F.max_by("near", "start").alias("right"))
+    runs = _grown(docs, stored(runs, "runs")).where(F.col("n") >= min_words)
+    # Runs that grew into each other are one span.
+    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
+    runs = runs.withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     spans = runs.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")).withColumnRenamed("doc_id", "_of")
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_of")), "left")
     before = F.transform("_spans", lambda x, i: F.substring("text", F.coalesce(F.get("_spans", i - 1)["end"], F.lit(0)) + 1, x["start"] - F.coalesce(F.get("_spans", i - 1)["end"], F.lit(0))))

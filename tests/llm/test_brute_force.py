@@ -149,6 +149,14 @@ def test_passages_keep_the_first(spark):
         assert len(found[k].text) >= len(texts[k]) - len(shared) - 2
 
 
+def test_passages_that_begin_and_end_within_sentences(spark):
+    named = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    shared = named("a", 22) + ". " + named("b", 10) + ". " + named("c", 22)  # ten words in whole sentences
+    rows = [(k, f"{named(f'x{k}y', 9)} {shared} {named(f'z{k}y', 9)}.") for k in (1, 2)]
+    found = {r.doc_id: r.text for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1].replace(shared, "")}
+
+
 def test_contamination(spark, docs, texts):
     plain = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words = {k: plain.findall(lower(t)) for k, t in texts.items()}
