@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritgrid.llm import contamination, conversations, maxent, near_duplicates, orc_ids, passages, quality, substrings, tokens, urls
+from meritgrid.llm import contamination, conversations, maxent, near_duplicates, orc_ids, passages, quality, secrets, substrings, tokens, urls
 from meritgrid.workspace import run_folder
 
 #: Hosts and paths whose verdict is fixed, by (host, path prefix, verdict).
@@ -98,3 +98,11 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scores = maxent.score(_table(spark, root, "documents"), F.coalesce(~held_out, F.lit(True)))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find credentials and other random strings in every document."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    listed = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
+    counts = [secrets.spans_of(k).alias(f"n_{name}") for k, name in enumerate(secrets.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_text(listed).cast("binary"), 256).alias("base_sha256"), secrets.span_text(F.col("spans")).alias("spans"))
