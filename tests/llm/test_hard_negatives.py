@@ -25,7 +25,7 @@ def clusters(seed: int, n: int, width: int) -> np.ndarray:
 @pytest.mark.parametrize("seed", range(6))
 def test_the_tree_finds_what_sorting_finds(seed):
     points = clusters(seed, 900, 12)
-    tree, draw = CoverTree(points), np.random.default_rng(seed)
+    tree, draw = CoverTree(points, leaf=1 + 8 * (seed % 3)), np.random.default_rng(seed)
     assert sorted(tree.order.tolist()) == list(range(900))
     keys, allowed = draw.permutation(900), draw.random(900) < 0.7
     for query in [*points[::90], np.zeros(12), -points[1]]:
