@@ -1,25 +1,8 @@
-"""Headed text and Parquet sinks, and the headed text reader for wide files."""
+"""Headed text and Parquet sinks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
-
-    Columns are matched by position, so a byte-order mark, a blank first
-    header or quoted keys in the header line do not matter. Only empty
-    fields are null: the text ``NA`` stays a value.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "")
-        .option("maxColumns", 1 << 20)
-        .csv(path)
-    )
+from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:

@@ -5,28 +5,36 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meritgrid import schemas
+from meritgrid.sources.text import FORMAT, header_labels
 
 
 def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read raw table ``name`` stored as ``{root}/{name}.{fmt}`` with its declared schema.
 
-    Parquet is the default; ``fmt="csv"`` reads headed text files, matching
-    columns by position so a byte-order mark or a blank first header is harmless.
+    Parquet is the default; ``fmt="csv"`` reads headed text files. Columns match by
+    name. A table with missing or unknown columns, or with text that doesn't fit its
+    column, raises an error rather than giving nulls; ``read_deliveries`` sets such
+    records aside instead.
     """
     schema = schemas.RAW_TABLES[name]
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        # Keep the text "NA" (a continent code); only empty fields are null.
-        return reader.option("header", True).option("nullValue", "").csv(path)
-    # A changed file fails here rather than giving nulls for the columns it lacks.
-    found = {c.lower() for c in spark.read.format(fmt).load(path).columns}
-    declared = {c.lower() for c in schema.names}
-    if found != declared:
-        raise ValueError(f"{path}: missing columns {sorted(declared - found)}, unknown columns {sorted(found - declared)}")
-    return reader.format(fmt).load(path)
+        labels = header_labels(spark, path)
+    else:
+        labels = spark.read.format(fmt).load(path).columns
+    found, declared = {c.lower() for c in labels}, {c.lower(): c for c in schema.names}
+    if fmt == "csv" and labels[0] == "" and len(declared.keys() - found) == 1:  # row labels often have a blank header
+        labels[0] = (declared.keys() - found).pop()
+        found = {c.lower() for c in labels}
+    if found != declared.keys():
+        raise ValueError(f"{path}: missing columns {sorted(declared.keys() - found)}, unknown columns {sorted(found - declared.keys())}")
+    if fmt != "csv":
+        return spark.read.schema(schema).format(fmt).load(path)
+    ordered = StructType([schema[declared[c.lower()]] for c in labels])
+    return spark.read.schema(ordered).options(header=True, mode="FAILFAST", **FORMAT).csv(path).select(*schema.names)
 
 
 class RawTables:
