@@ -116,14 +116,18 @@ def hourly_generation(readings: DataFrame) -> DataFrame:
     )
 
 
+def complete_hours(hours: DataFrame) -> DataFrame:
+    """The rows of ``hourly_generation`` for hours in which no reading of the feed was missing."""
+    gap = F.max("has_missing").over(Window.partitionBy("source", "ts"))
+    return hours.withColumn("_gap", gap).where(~F.col("_gap")).drop("_gap")
+
+
 def monthly_from_hours(hours: DataFrame) -> DataFrame:
     """Monthly totals of hourly generation, without hours in which any reading of the feed was missing.
 
     Columns: source, country, period, generation_mwh.
     """
-    gap = F.max("has_missing").over(Window.partitionBy("source", "ts"))
-    complete = hours.withColumn("_gap", gap).where(~F.col("_gap"))
-    return complete.groupBy("source", "country", "period").agg(F.sum("mwh").alias("generation_mwh"))
+    return complete_hours(hours).groupBy("source", "country", "period").agg(F.sum("mwh").alias("generation_mwh"))
 
 
 def renewable_monthly(plant_raw: DataFrame, source: str) -> DataFrame:
@@ -253,11 +257,9 @@ def hourly_renewables(plant_raw: DataFrame) -> DataFrame:
 
     Columns: country, ts, renewable_mwh.
     """
-    return (
-        complete_hour_output(plant_raw)
-        .groupBy("country", "ts")
-        .agg(F.sum("mwh").alias("renewable_mwh"))
-    )
+    parsed = _parsed_plant(plant_raw, None).select("reading_id", "source", "ts", "period", "country", "mwh")
+    hours = complete_hours(hourly_generation(one_per_reading(parsed)))
+    return hours.groupBy("country", "ts").agg(F.sum("mwh").alias("renewable_mwh"))
 
 
 def hourly_net_demand(hourly_demand: DataFrame, hourly_ren: DataFrame, countries: DataFrame) -> DataFrame:

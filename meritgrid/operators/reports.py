@@ -65,6 +65,24 @@ def emissions_report(production: DataFrame, costs: DataFrame) -> DataFrame:
     return priced.select("scenario", "country", "fuel", "mwh", (F.col("mwh") * F.col("kg_co2_per_mwh")).alias("kg_co2"))
 
 
+def emissions_by_level(report: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The rows of ``emissions_report`` summed for the world, each continent, each country and each fuel, in one pass.
+
+    Countries without a continent code add up under the name ``none``.
+    Columns: scenario, level, name, mwh, kg_co2.
+    """
+    codes = country_codes.select("country", "continent")
+    placed = report.join(codes, "country", "left").withColumn("continent", F.coalesce("continent", F.lit("none")))
+    levels = ["continent", "country", "fuel"]
+    sums = placed.groupingSets([["scenario"], *(["scenario", c] for c in levels)], "scenario", *levels).agg(
+        *(F.grouping(c).alias(f"_{c}") for c in levels), F.sum("mwh").alias("mwh"), F.sum("kg_co2").alias("kg_co2")
+    )
+    level, name = F.lit("world"), F.lit("all")
+    for c in levels:
+        level, name = (F.when(F.col(f"_{c}") == 0, x).otherwise(y) for x, y in ((F.lit(c), level), (F.col(c), name)))
+    return sums.select("scenario", level.alias("level"), name.alias("name"), "mwh", "kg_co2")
+
+
 def emission_intensity(production: DataFrame, costs: DataFrame) -> DataFrame:
     """Average kg CO2 per MWh of real (non-backstop) generation per scenario and country.
 

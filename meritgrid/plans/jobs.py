@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from meritgrid import schemas
 from meritgrid.operators import capacity as cap
-from meritgrid.operators import dispatch, network, prepare, prices, quality, readings, reports, validate
+from meritgrid.operators import carbon, dispatch, network, periods, prepare, prices, quality, readings, reports, validate
 from meritgrid.operators.reshape import to_wide
-from meritgrid.plans.model import ALL_TABLES, ISOLATED, DispatchModel
+from meritgrid.plans.model import ALL_TABLES, DISPATCH_TABLES, ISOLATED, DispatchModel
 from meritgrid.sources.files import write_csv, write_parquet
 from meritgrid.workspace import run_folder
 
@@ -344,6 +344,32 @@ def hourly_merit_order_dispatch(spark: SparkSession, root: str) -> DataFrame:
     return dispatch.hourly_merit_order_dispatch(hourly_net, m.capacity, m.costs)
 
 
+def emissions_by_level(spark: SparkSession, root: str) -> DataFrame:
+    m = DispatchModel(spark, root, materialize=True)
+    return reports.emissions_by_level(reports.emissions_report(m.production, m.costs), m.raw.country_codes)
+
+
+def carbon_price_curve(spark: SparkSession, root: str) -> DataFrame:
+    """One dispatch for each order of the fuels by cost, over all carbon prices from 0 upward."""
+    m = DispatchModel(spark, root, materialize=True)
+    params = m.params.join(m.capacity.select("fuel").distinct(), "fuel", "left_semi")
+    return carbon.carbon_price_curve(carbon.carbon_steps(params), params, m.energy, m.net)
+
+
+def weekly_dispatch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """No-trade dispatch of calendar weeks; generation per fuel is written partitioned by scenario."""
+    m = DispatchModel(spark, root, materialize=True, tables=DISPATCH_TABLES | {"hourly_demand"})
+    demand = m.hourly_demand.join(m.countries, "country", "left_semi")
+    net = periods.net_demand_in_periods(
+        demand, prepare.hourly_renewables(m.raw.plant_output), m.hydro_by_country, m.countries, periods.calendar_weeks(demand)
+    )
+    folder = _out(spark, out, "weekly_dispatch")
+    sold = periods.dispatch_periods(_publish(spark, net, f"{folder}/net_demand"), m.capacity, m.costs)
+    report = periods.period_report(_publish(spark, sold, f"{folder}/generation", ["scenario"]))
+    week = F.date_from_unix_date((F.unix_seconds("start") / periods.DAY).cast("int"))
+    return report.select("scenario", "country", week.alias("week_start"), "demand_mwh", "net_mwh", "unserved_mwh", "cost")
+
+
 def peak_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.peak_demand_monthly(DispatchModel(spark, root).hourly_demand)
 

@@ -128,7 +128,7 @@ class DispatchModel:
 
     @cached_property
     def hourly_demand(self) -> DataFrame:
-        return prepare.hourly_national_demand(self.raw.load_readings)
+        return self._shared(prepare.hourly_national_demand(self.raw.load_readings), "hourly_demand")
 
     # Costs and offers --------------------------------------------------------
     @cached_property
