@@ -12,6 +12,7 @@ from meritgrid.functions.columns import (
     reading_period,
     reading_time,
     strict_sum,
+    utc_date,
     utc_month,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "reading_period",
     "reading_time",
     "strict_sum",
+    "utc_date",
     "utc_month",
 ]

@@ -38,6 +38,11 @@ def utc_month(ts: str | Column) -> Column:
     return F.month(F.to_utc_timestamp(_col(ts), F.current_timezone()))
 
 
+def utc_date(seconds: Column) -> Column:
+    """The date in UTC of an instant given in seconds since 1970."""
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+
 def reading_period(text: str | Column) -> Column:
     """Month of year (1-12) of reading text; the year is ignored.
 

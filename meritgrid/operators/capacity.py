@@ -7,7 +7,7 @@ change a min, a max or a null test, so exact copies need no deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meritgrid import schemas
@@ -85,7 +85,7 @@ def asset_attributes(properties: DataFrame) -> DataFrame:
 
 
 def dispatchable_plants(plants: DataFrame) -> DataFrame:
-    """Plants with their country and fuel, non-dispatchable technologies removed.
+    """Plants with their country and fuel, non-dispatchable technologies removed. A name without a fuel stays, with a null.
 
     Columns: asset, country, fuel, capacity_mw.
     """
@@ -93,7 +93,7 @@ def dispatchable_plants(plants: DataFrame) -> DataFrame:
     decoded = plants.select(
         "asset", parts["country"].alias("country"), parts["fuel"].alias("fuel"), "capacity_mw"
     )
-    return decoded.where(~F.col("fuel").isin(*schemas.NON_DISPATCHABLE))
+    return decoded.where(~F.coalesce(F.col("fuel").isin(*schemas.NON_DISPATCHABLE), F.lit(False)))
 
 
 def country_capacity(
@@ -116,20 +116,15 @@ def country_capacity(
     if not skip_nulls:
         total = F.when(F.count("capacity_mw") == F.count(F.lit(1)), total)
     cells = usable.groupBy("country", "fuel").agg(F.coalesce(total, F.lit(0.0)).alias("capacity_mw"))
-    countries = usable.select("country").distinct()
-    fuels = usable.select("fuel").distinct()
-    # Every country with every fuel: the dense model grid. Both sides are
-    # distinct keys of the property sheet; no hint, so adaptive execution
-    # broadcasts the fuel list when its measured size is under the broadcast
-    # threshold and uses a shuffled product otherwise.
-    grid = countries.crossJoin(fuels)
-    dense = grid.join(cells, ["country", "fuel"], "left").select(
-        "country", "fuel", F.coalesce("capacity_mw", F.lit(0.0)).alias("capacity_mw")
-    )
-    backstop = countries.select(
-        "country", F.lit(schemas.BACKSTOP).alias("fuel"), F.lit(float(backstop_mw)).alias("capacity_mw")
-    )
-    return dense.unionByName(backstop)
+    rows = cells.groupBy("country").agg(F.collect_list(F.struct("fuel", "capacity_mw")).alias("own"))
+    # From here on there is one row for each country, so one task can list the fuels
+    # of all; the property sheet, which grows, is read once.
+    everywhere = Window.partitionBy(F.lit(0))
+    rows = rows.withColumn("fuels", F.array_distinct(F.flatten(F.collect_list("own.fuel").over(everywhere))))
+    grid = rows.select("country", "own", F.size("fuels").alias("backstop"), F.posexplode(F.array_append("fuels", F.lit(schemas.BACKSTOP))).alias("place", "fuel"))
+    own = F.get(F.filter("own", lambda x: x["fuel"].eqNullSafe(F.col("fuel"))), F.lit(0))["capacity_mw"]
+    value = F.when(F.col("place") == F.col("backstop"), float(backstop_mw)).otherwise(F.coalesce(own, F.lit(0.0)))
+    return grid.select("country", "fuel", value.alias("capacity_mw"))
 
 
 def model_countries(capacity: DataFrame) -> DataFrame:

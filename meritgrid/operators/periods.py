@@ -6,10 +6,11 @@ its periods don't overlap. Months and days are those of UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid import schemas
+from meritgrid.functions import utc_date
 from meritgrid.operators.dispatch import merit_order
 
 DAY, WEEK = 86_400, 604_800
@@ -17,10 +18,6 @@ DAY, WEEK = 86_400, 604_800
 MONDAY = 4 * DAY
 
 
-def _date(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
-
-
 def calendar_weeks(hours: DataFrame) -> DataFrame:
     """The weeks from Monday 00:00 UTC in which ``hours`` has a ``ts``: start, end."""
     start = F.floor((F.unix_seconds("ts") - MONDAY) / WEEK) * WEEK + MONDAY
@@ -33,15 +30,15 @@ def total_in_periods(hours: DataFrame, value: str, periods: DataFrame) -> DataFr
     Periods and hours meet by day, so the join stays an equi-join for any number of periods.
     """
     last = F.unix_micros("end") / 1_000_000 - 1e-6
-    days = periods.select("start", "end", F.explode(F.sequence(_date(F.unix_seconds("start")), _date(last))).alias("day"))
-    placed = hours.withColumn("day", _date(F.unix_seconds("ts"))).join(days, "day").where("ts >= start and ts < end")
+    days = periods.select("start", "end", F.explode(F.sequence(utc_date(F.unix_seconds("start")), utc_date(last))).alias("day"))
+    placed = hours.withColumn("day", utc_date(F.unix_seconds("ts"))).join(days, "day").where("ts >= start and ts < end")
     return placed.groupBy("country", "start").agg(F.sum(value).alias(value))
 
 
 def spread_months(monthly: DataFrame, value: str, periods: DataFrame) -> DataFrame:
     """Monthly energy (country, period, ``value``) spread evenly over the hours of its month: country, start and ``value``."""
-    first = F.trunc(_date(F.unix_seconds("start")), "month")
-    months = periods.select("start", "end", F.explode(F.sequence(first, _date(F.unix_seconds("end")), F.expr("interval 1 month"))).alias("month"))
+    first = F.trunc(utc_date(F.unix_seconds("start")), "month")
+    months = periods.select("start", "end", F.explode(F.sequence(first, utc_date(F.unix_seconds("end")), F.expr("interval 1 month"))).alias("month"))
     begin, finish = (F.unix_date(d).cast("long") * DAY for d in (F.col("month"), F.add_months("month", 1)))
     overlap = F.least(F.unix_seconds("end"), finish) - F.greatest(F.unix_seconds("start"), begin)
     shares = months.select("start", F.month("month").alias("period"), (overlap / (finish - begin)).alias("share")).where("share > 0")

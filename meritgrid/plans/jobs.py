@@ -38,6 +38,11 @@ def _publish(spark: SparkSession, df: DataFrame, path: str, partition_by: list[s
     return back.select(*df.columns)
 
 
+def _dispatched(spark: SparkSession, root: str) -> DispatchModel:
+    """A model whose capacity and net demand are written once, since dispatch and its reports read both several times."""
+    return DispatchModel(spark, root, materialize=True, tables=frozenset({"capacity", "net_demand"}))
+
+
 # Lookups and reshaping ------------------------------------------------------
 
 def geography(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +213,7 @@ def renewables_aligned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_demand(spark: SparkSession, root: str) -> DataFrame:
-    return DispatchModel(spark, root).net
+    return _dispatched(spark, root).net
 
 
 def demand_wide(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -271,44 +276,44 @@ def marginal_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supply_offers(spark: SparkSession, root: str) -> DataFrame:
-    return DispatchModel(spark, root).offers
+    return _dispatched(spark, root).offers
 
 
 def merit_order_dispatch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """No-trade dispatch of every scenario, written partitioned by scenario."""
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     production = m.production.select("scenario", "country", "fuel", "period", "mwh")
     return _publish(spark, production, f"{_out(spark, out, 'merit_order_dispatch')}/production", ["scenario"])
 
 
 def system_cost(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.system_cost(m.production, m.costs)
 
 
 def emissions_report(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.emissions_report(m.production, m.costs)
 
 
 def emission_intensity(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.emission_intensity(m.production, m.costs)
 
 
 def node_balance(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.node_balance(m.production, m.net, m.scenarios)
 
 
 def capacity_check(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.capacity_check(m.production, m.offers)
 
 
 def production_table(spark: SparkSession, root: str, scenario: str = ISOLATED, out: str | None = None) -> DataFrame:
     """Dense generation export of one scenario, written as CSV ordered by period, fuel, iso."""
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     dense = reports.production_table(m.production, m.capacity, scenario)
     folder = _out(spark, out, "production_table")
     result = _publish(spark, dense, f"{folder}/parquet")
@@ -317,18 +322,18 @@ def production_table(spark: SparkSession, root: str, scenario: str = ISOLATED, o
 
 
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.scenario_sweep(m.production, m.costs, m.scenarios)
 
 
 def unserved_energy(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.unserved_energy(m.production, m.net)
 
 
 def pooled_continent_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """Merit order over each continent as one market; a country without a code is its own market."""
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     regions = m.countries.join(m.raw.country_codes, "country", "left").select(
         "country", F.coalesce("continent", "country").alias("region")
     )
@@ -337,7 +342,7 @@ def pooled_continent_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_merit_order_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     hourly_net = prepare.hourly_net_demand(
         m.hourly_demand, prepare.hourly_renewables(m.raw.plant_output), m.countries
     )
@@ -375,7 +380,7 @@ def peak_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capacity_adequacy(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return reports.capacity_adequacy(m.capacity, reports.peak_demand_monthly(m.hourly_demand))
 
 
@@ -520,27 +525,27 @@ def line_limit_sensitivity(spark: SparkSession, root: str, out: str | None = Non
 # Validation --------------------------------------------------------------------
 
 def annual_production(spark: SparkSession, root: str) -> DataFrame:
-    return DispatchModel(spark, root).annual
+    return _dispatched(spark, root).annual
 
 
 def compare_to_history(spark: SparkSession, root: str) -> DataFrame:
-    return DispatchModel(spark, root).comparison
+    return _dispatched(spark, root).comparison
 
 
 def ratio_matrix(spark: SparkSession, root: str) -> DataFrame:
-    m = DispatchModel(spark, root)
+    m = _dispatched(spark, root)
     return validate.ratio_matrix(m.comparison, validate.history_fuels(m.raw.power_history))
 
 
 def accuracy_points(spark: SparkSession, root: str) -> DataFrame:
-    return validate.accuracy_points(DispatchModel(spark, root).comparison)
+    return validate.accuracy_points(_dispatched(spark, root).comparison)
 
 
 def history_validation(
     spark: SparkSession, root: str, out: str | None = None, model: DispatchModel | None = None
 ) -> DataFrame:
     """The whole validation job: compare, then write the ratio matrix and chart points."""
-    m = model or DispatchModel(spark, root)
+    m = model or _dispatched(spark, root)
     folder = _out(spark, out, "history_validation")
     comparison = _publish(spark, m.comparison, f"{folder}/comparison")
     fuels = validate.history_fuels(m.raw.power_history)

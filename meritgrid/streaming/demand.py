@@ -5,7 +5,7 @@ deduplicates them by ``reading_id`` across all batches, keeps
 valid national rows of modelled countries and sums them per country and
 period in streaming state.
 After every micro-batch the complete (country x period sized) result
-replaces the published snapshot. A second query appends rejected rows to a
+becomes the next version of the published table. A second query appends rejected rows to a
 quarantine table. Both resume from their checkpoints after a stop without
 double counting.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meritgrid import schemas
 from meritgrid.operators.readings import parse_load_readings
+from meritgrid.streaming.versions import VersionedTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -91,13 +92,8 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     return distinct_readings(rejected)
 
 
-def _snapshot_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The complete result of the batch replaces the snapshot, so a
-        # re-run of the same batch after a failure writes the same table.
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+def _published(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
+    return VersionedTable(spark, paths.result, "country string, period int, demand_mwh double")
 
 
 def run_demand_stream(
@@ -114,7 +110,7 @@ def run_demand_stream(
         monthly_demand_updates(readings, countries)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{paths.checkpoint}/demand")
-        .foreachBatch(_snapshot_writer(paths.result))
+        .foreachBatch(lambda batch, _: _published(batch.sparkSession, paths).publish(batch))
         .trigger(availableNow=True)
         .start()
     )
@@ -133,5 +129,4 @@ def run_demand_stream(
 
 def published_demand(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current snapshot: country, period, demand_mwh."""
-    schema = "country string, period int, demand_mwh double"
-    return spark.read.schema(schema).parquet(paths.result)
+    return _published(spark, paths).current()

@@ -5,7 +5,7 @@ arrives after the hour's other readings were counted. The stream therefore
 keeps per (feed, hour, country) state: the summed output and whether any
 reading of that hour was missing (state bounded by hours x countries, not
 by readings). Every micro-batch re-derives the monthly table from that
-state, dropping flagged hours, and replaces the published snapshot.
+state, dropping flagged hours, as the next version of the published table.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from meritgrid import schemas
 from meritgrid.operators.prepare import hourly_generation, monthly_from_hours
 from meritgrid.operators.readings import parse_plant_output
 from meritgrid.streaming.demand import StreamPaths, distinct_readings, read_landing, use_disk_backed_state
+from meritgrid.streaming.versions import VersionedTable
 
 
 def hourly_state(readings: DataFrame) -> DataFrame:
@@ -26,6 +27,10 @@ def hourly_state(readings: DataFrame) -> DataFrame:
     return hourly_generation(distinct)
 
 
+def _published(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
+    return VersionedTable(spark, paths.result, "source string, country string, period int, generation_mwh double")
+
+
 def run_renewable_stream(
     spark: SparkSession,
     landing: str,
@@ -35,14 +40,11 @@ def run_renewable_stream(
     """Process every file now in ``landing`` and stop; call again to resume."""
     use_disk_backed_state(spark)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        monthly_from_hours(batch).write.mode("overwrite").parquet(paths.result)
-
     query = (
         hourly_state(read_landing(spark, landing, schemas.PLANT_OUTPUT, files_per_batch))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{paths.checkpoint}/renewables")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, _: _published(batch.sparkSession, paths).publish(monthly_from_hours(batch)))
         .trigger(availableNow=True)
         .start()
     )
@@ -51,5 +53,4 @@ def run_renewable_stream(
 
 def published_renewables(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current snapshot: source, country, period, generation_mwh."""
-    schema = "source string, country string, period int, generation_mwh double"
-    return spark.read.schema(schema).parquet(paths.result)
+    return _published(spark, paths).current()

@@ -1,6 +1,6 @@
 """Merge batches of meter readings into a stored monthly demand table.
 
-The store keeps the id of every reading it has applied, filed by arrival date. A
+The store keeps the id of every reading it has applied, filed by arrival date in UTC. A
 re-delivered reading repeats its arrival time, so each batch is compared with
 the ids of just the dates it holds, however late it lands; what is new is
 reduced to a (country, period) delta and merged by key. A merge writes a new
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from meritgrid import schemas
+from meritgrid.functions import utc_date
 from meritgrid.operators.readings import parse_load_readings
 from meritgrid.streaming.demand import read_landing
 
@@ -61,7 +62,7 @@ class MonthlyDemandStore:
         """Merge readings (reading_id, country, period, mwh, received_at); False if the store holds them all."""
         last = self.last_commit()
         version = 0 if last is None else last + 1
-        readings = readings.dropDuplicates(["reading_id"]).withColumn("arrived", F.to_date("received_at"))
+        readings = readings.dropDuplicates(["reading_id"]).withColumn("arrived", utc_date(F.unix_seconds("received_at")))
         readings = readings.persist()
         try:
             dates = [r[0] for r in readings.select("arrived").distinct().collect()]  # the arrival dates of one batch

@@ -11,6 +11,7 @@ from meritgrid.operators import prepare
 from meritgrid.streaming.demand import StreamPaths, published_demand, run_demand_stream
 from meritgrid.streaming.renewables import published_renewables, run_renewable_stream
 from meritgrid.streaming.upsert import MonthlyDemandStore, run_upsert_stream
+from meritgrid.streaming.versions import VersionedTable
 from tests.conftest import assert_same_rows
 
 UTC = dt.timezone.utc
@@ -75,6 +76,31 @@ def test_upsert_skips_replayed_batches(spark):
     assert sorted(r.reading_id for r in store.applied_ids().collect()) == [1, 2, 4, 8, 9]
 
 
+def test_upsert_counts_a_reading_once_in_any_time_zone(spark):
+    store = MonthlyDemandStore(spark, os.path.join(_folder(), "store"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    reading = [(1, "AAA", 1, 10.0, dt.datetime(2023, 1, 2, 2, tzinfo=UTC))]
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            store.merge(spark.createDataFrame(reading, "reading_id long, country string, period int, mwh double, received_at timestamp"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in store.current().collect()] == [("AAA", 1, 10.0)]
+
+
+def test_readers_never_see_an_unfinished_version(spark):
+    table = VersionedTable(spark, os.path.join(_folder(), "t"), "a int")
+    assert table.current().isEmpty()
+    table.publish(spark.createDataFrame([(1,)], "a int"))
+    reader = table.current()
+    # A write that stopped half-way leaves files, but no marker.
+    spark.createDataFrame([(7,)], "a int").write.parquet(f"{table.root}/v=1")
+    assert [r.a for r in table.current().collect()] == [1]
+    table.publish(spark.createDataFrame([(2,)], "a int"))
+    assert [r.a for r in table.current().collect()] == [2] and [r.a for r in reader.collect()] == [1]
+
+
 PLANT_FIRST = [
     (1, "solar", "01/01/2023 10:00", "AAA_Sol_P1", 3.0, T0),
     (2, "solar", "01/01/2023 10:00", "BBB_Sol_P2", 4.0, T0),
