@@ -54,14 +54,23 @@ class Codec(dict):
         self._mark = os.path.commonprefix(self._special)  # a text without it holds none of them
         self._model, self._normalizer = self.library.model, self.library.normalizer
         steps = json.loads(self.library.to_str())["pre_tokenizer"].get("pretokenizers", [{}])
-        self._split = regex.compile(steps[0].get("pattern", {}).get("Regex", BYTE_LEVEL_SPLIT))
+        split = steps[0].get("pattern", {}).get("Regex", BYTE_LEVEL_SPLIT)
+        self._split = regex.compile(split)
+        # Then letters stay together, and a mark after them stands alone.
+        self._letters_whole = split == BYTE_LEVEL_SPLIT and self._normalizer is None and bool(self._mark) and not self._mark[0].isalpha()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > KEEP_PIECES:
             self.clear()
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise KeyError(piece)  # what stands next to white space depends on what follows
-        ids = self[piece] = self._ids(" " + piece)
+        if self._letters_whole and piece.isalpha():
+            ids = self._word(" " + piece)
+        elif self._letters_whole and piece[-1] in ".,:;!?" and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self._word(piece[-1])
+        else:
+            ids = self._ids(" " + piece)
+        self[piece] = ids
         return ids
 
     def _ids(self, text: str) -> bytes:
@@ -90,16 +99,18 @@ class Codec(dict):
                 self._bare[word] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text, as the library gives them for the whole text."""
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids of one text, as the library gives them for the whole text, as little-endian unsigned 32-bit integers."""
         first, *rest = text.split(" ")
         try:
             if first[-1:].isspace() or not first:
                 raise KeyError(first)
-            ids = b"".join([self._ids(first), *map(self.__getitem__, rest)])
+            return b"".join([self._ids(first), *map(self.__getitem__, rest)])
         except KeyError:
-            ids = b"".join(map(self._ids, _BETWEEN_WORDS.split(text)))
-        return np.frombuffer(ids, "<u4")
+            return b"".join(map(self._ids, _BETWEEN_WORDS.split(text)))
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encode_bytes(text), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, special tokens included."""
