@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from meritgrid.llm.tokens import codec
 
+#: Words whose ids each worker keeps while it writes; about 200 bytes each.
+KEEP_PIECES = 1_200_000
+
 
 def write_token_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int, stripe_bytes: int = 64 << 20) -> None:
     """Encode every document's whole text, append ``end_id``, and write doc_id, n_ids and ids under ``path``.
@@ -27,7 +30,7 @@ def write_token_ids(docs: DataFrame, path: str, vocabulary: str, end_id: int, st
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def ids(batches):
-        own, last = codec(vocabulary), np.array([end_id], "<u4").tobytes()
+        own, last = codec(vocabulary, KEEP_PIECES), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
                 each = [own.encode_bytes(t or "") + last for t in part.column(1).to_pylist()]

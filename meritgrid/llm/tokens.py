@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Distinct pieces whose ids a worker keeps; beyond that it starts anew.
+#: Distinct pieces whose ids a worker keeps, by default; beyond that it starts anew.
 KEEP_PIECES = 600_000
 #: Tokens on which a window and a half must agree at each side of a join.
 AGREE = 4
@@ -42,8 +42,9 @@ _BLANK = chr(_BYTE_CHARS[0x20])
 class Codec(dict):
     """One vocabulary file. As a dict, the ids of each piece seen so far, as it reads after a blank."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keep: int = KEEP_PIECES):
         super().__init__()
+        self._keep = keep
         self._bare: dict[str, bytes] = {}
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
@@ -60,17 +61,13 @@ class Codec(dict):
         self._letters_whole = split == BYTE_LEVEL_SPLIT and self._normalizer is None and bool(self._mark) and not self._mark[0].isalpha()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > KEEP_PIECES:
-            self.clear()
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise KeyError(piece)  # what stands next to white space depends on what follows
-        if self._letters_whole and piece.isalpha():
-            ids = self._word(" " + piece)
-        elif self._letters_whole and piece[-1] in ".,:;!?" and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self._word(piece[-1])
-        else:
-            ids = self._ids(" " + piece)
-        self[piece] = ids
+        if self._letters_whole and piece[-1] in ".,:;!?" and piece[:-1].isalpha():
+            return self[piece[:-1]] + self._word(piece[-1])  # not kept: the word alone serves all marks
+        if len(self) > self._keep:
+            self.clear()
+        ids = self[piece] = self._word(" " + piece) if self._letters_whole and piece.isalpha() else self._ids(" " + piece)
         return ids
 
     def _ids(self, text: str) -> bytes:
@@ -94,7 +91,7 @@ class Codec(dict):
             found = [t.id for t in self._model.tokenize(written)]
             ids = struct.pack(f"<{len(found)}I", *found)
             if word[0] != " ":
-                if len(self._bare) > KEEP_PIECES // 4:
+                if len(self._bare) > self._keep // 4:
                     self._bare.clear()
                 self._bare[word] = ids
         return ids
@@ -140,9 +137,9 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 @lru_cache(maxsize=4)
-def codec(path: str) -> Codec:
+def codec(path: str, keep: int = KEEP_PIECES) -> Codec:
     """The vocabulary of a file, loaded once per process."""
-    return Codec(path)
+    return Codec(path, keep)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
