@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.llm.components import stored
+from meritgrid.llm.rows import distinct_ids, own_ids
 
 GRAM = 5
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -83,7 +84,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 13, max_
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The documents that are not contaminated; all columns stay."""
+    """The documents that are not contaminated; all columns stay.
+
+    Every row is judged by its own text, whether or not others share its doc_id or have none.
+    """
+    docs = distinct_ids(docs)
     bad = find_contamination(docs, items, **settings).where("contaminated").select(F.col("doc_id").alias("_bad_id")).distinct()
     bad = stored(bad, "contaminated")
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad_id")), "left_anti")
+    return own_ids(docs.join(bad, F.col("doc_id") == F.col("_bad_id"), "left_anti"))

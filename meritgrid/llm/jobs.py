@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritgrid.llm import contamination, conversations, maxent, near_duplicates, orc_ids, passages, quality, secrets, substrings, tokens, urls
+from meritgrid.llm.rows import distinct_ids, own_ids
 from meritgrid.workspace import run_folder
 
 #: Hosts and paths whose verdict is fixed, by (host, path prefix, verdict).
@@ -80,11 +81,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """Remove every byte that lies in a 100-byte string with an earlier occurrence."""
-    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = distinct_ids(_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     cut = substrings.remove_repeats(docs).select(F.col("doc_id").alias("cut_id"), removed.alias("removed"), F.size("spans").alias("size"), F.sha2("kept", 256).alias("kept"))
-    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
-    return whole.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left").select(
+    whole = docs.withColumns({"n_bytes": F.octet_length("text").cast("long"), "digest": F.sha2(F.col("text").cast("binary"), 256)}).drop("text")
+    return own_ids(whole.join(cut, F.col("doc_id") == F.col("cut_id"), "left")).select(
         "doc_id",
         "n_bytes",
         F.coalesce("removed", F.lit(0).cast("long")).alias("n_removed"),

@@ -29,6 +29,7 @@ from pyspark.sql import Window
 
 from meritgrid.llm.components import components, discard, stored
 from meritgrid.llm.rolling import FOLD, RangeHash, shingles, slices, words
+from meritgrid.llm.rows import distinct_ids, own_ids
 
 #: Values in a sketch.
 RETAINED = 64
@@ -202,6 +203,11 @@ def _across_groups(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5) -> DataFrame:
-    """One document of each group stays, with all its columns; so does every text without words."""
+    """One document of each group stays, with all its columns; so does every text without words.
+
+    Each row counts by itself: of repeated rows one stays, and rows without a
+    doc_id, or with that of another text, go only if their own text is a copy.
+    """
+    docs = distinct_ids(docs)
     gone = find_groups(docs, percent, length).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    return own_ids(docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti"))

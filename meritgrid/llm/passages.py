@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meritgrid.llm.components import stored
 from meritgrid.llm.rolling import FOLD, WHITE, RangeHash, slices
+from meritgrid.llm.rows import distinct_ids, own_ids
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -101,10 +102,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Remove from each text the passages that an earlier one holds; all columns stay.
 
     Adds removed, an array of (start, end) in characters of the original text.
-    Null and empty texts stay as they are. Rows that repeat a doc_id count as
-    one document, so they lose only what an earlier document or an earlier
-    place in their own text holds.
+    Null and empty texts stay as they are. Rows run in order of doc_id, those
+    without one first; rows that share a doc_id, or have none, count each by itself.
     """
+    docs = distinct_ids(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def units(batches):
@@ -142,4 +143,4 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     rest = F.substring("text", F.element_at("_spans", -1)["end"] + 1, F.length("text"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(before, ""), rest))
     removed = F.coalesce("_spans", F.array().cast("array<struct<start:int,end:int>>"))
-    return joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed"), removed.alias("removed"))
+    return own_ids(joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "removed"), removed.alias("removed")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritgrid.llm.components import stored
+from meritgrid.llm.rows import distinct_ids, own_ids
 
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -57,15 +58,15 @@ def _line_key(host: Column, line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(host.isNull(), host, plain))
 
 
-def common_lines(docs: DataFrame, host: str, min_docs: int, min_share: float) -> DataFrame:
-    """``key`` of each line that at least ``min_docs`` texts and ``min_share`` of all texts of its host contain."""
+def common_lines(docs: DataFrame, host: str, min_docs: int, min_share: float, enough: int) -> DataFrame:
+    """``key`` of each line that at least ``min_docs`` texts and ``min_share`` of all texts of its host contain, or ``enough`` texts of any host."""
     place = F.col(host)
     lines = F.array_distinct(F.transform(F.split("text", "\n"), lambda x: _line_key(place, x)))
     texts = docs.where("text is not null").select(F.xxhash64(place.isNull(), place).alias("host"), F.xxhash64("text").alias("digest"), lines.alias("lines"))
     texts = texts.dropDuplicates(["host", "digest"])
     hosts = texts.groupBy("host").agg(F.count("*").alias("of"))
     counts = texts.select("host", F.explode("lines").alias("key")).where("key is not null").groupBy("host", "key").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs)
-    return counts.join(hosts, "host").where(F.col("n") >= min_share * F.col("of")).select("key")
+    return counts.join(hosts, "host").where(F.col("n") >= F.least(min_share * F.col("of"), F.lit(enough))).select("key")
 
 
 def judge(
@@ -73,6 +74,7 @@ def judge(
     host: str = "source",
     min_docs: int = 20,
     min_share: float = 0.1,
+    enough: int = 10_000,
     min_words: int = 50,
     max_repeat: float = 0.5,
     max_common: float = 0.5,
@@ -89,7 +91,7 @@ def judge(
     place = F.col(host)
     lines = docs.where("text is not null").select("doc_id", F.explode(F.transform(F.split("text", "\n"), lambda x: F.struct(_line_key(place, x).alias("key"), F.length(x).alias("size")))).alias("line"))
     lines = lines.select("doc_id", "line.key", "line.size")
-    common = common_lines(docs, host, min_docs, min_share).withColumn("common", F.lit(True))
+    common = common_lines(docs, host, min_docs, min_share, enough).withColumn("common", F.lit(True))
     shares = (
         lines.join(common, "key")
         .groupBy("doc_id")
@@ -105,8 +107,12 @@ def judge(
 
 
 def keep_good(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
-    """The documents that ``judge`` keeps, without their common lines; all columns stay."""
+    """The documents that ``judge`` keeps, without their common lines; all columns stay.
+
+    Every row is judged by its own text, whether or not others share its doc_id or have none.
+    """
+    columns, docs = docs.columns, distinct_ids(docs)
     verdicts = judge(docs, host, **limits).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("common_keys").alias("_keys")).dropDuplicates(["_kept_id"])
     joined = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_keys", _line_key(F.col(host), x)), F.lit(False))), "\n")
-    return joined.withColumn("text", F.when(F.col("_keys").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
+    return own_ids(joined.withColumn("text", F.when(F.col("_keys").isNull(), F.col("text")).otherwise(left))).select(columns)

@@ -32,7 +32,7 @@ def test_near_duplicates(odd_docs, no_docs):
     assert found[7].component_id == 1 and not found[7].kept
     assert all(found[k].n_shingles == 0 and found[k].component_id == k for k in (2, 3, 4))
     kept = near_duplicates.drop_near_duplicates(odd_docs)
-    assert kept.columns == odd_docs.columns and kept.count() == ROWS - 1
+    assert kept.columns == odd_docs.columns and kept.count() == ROWS - 2  # a repeated row, and a copy
     assert near_duplicates.find_groups(no_docs).isEmpty()
 
 
