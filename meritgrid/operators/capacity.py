@@ -15,6 +15,7 @@ from meritgrid.functions import generator_parts, matches_none
 
 MAX_CAPACITY = "Max Capacity"
 UNITS = "Units"
+HEAT_RATE = "Heat Rate"
 GENERATOR = "Generator"
 
 
@@ -66,6 +67,23 @@ def plant_capacity(properties: DataFrame) -> DataFrame:
     return stats.select("asset", (_single_value(MAX_CAPACITY) * _single_value(UNITS)).alias("capacity_mw"))
 
 
+def plant_sheet(properties: DataFrame) -> DataFrame:
+    """Installed MW and heat rate of each dispatchable generator, from one pass over the sheet.
+
+    Capacity is that of ``plant_capacity``. Only heat rates without a scenario tag
+    count; the rate is null when it is missing, null or conflicting.
+    Columns: asset, country, fuel, capacity_mw, heat_rate.
+    """
+    is_rate = F.col("property") == HEAT_RATE
+    used = (is_rate & F.col("scenario").isNull()) | (F.col("property").isin(MAX_CAPACITY, UNITS) & matches_none("scenario", schemas.EXCLUDED_TAGS))
+    rows = properties.where((F.col("child_class") == GENERATOR) & used)
+    stats = rows.groupBy(F.col("child_object").alias("asset")).agg(*(c for p in (MAX_CAPACITY, UNITS, HEAT_RATE) for c in _property_stats(p)))
+    parts = generator_parts("asset")
+    megawatts = _single_value(MAX_CAPACITY) * _single_value(UNITS)
+    plants = stats.select("asset", parts["country"].alias("country"), parts["fuel"].alias("fuel"), megawatts.alias("capacity_mw"), _single_value(HEAT_RATE).alias("heat_rate"))
+    return plants.where(~F.coalesce(F.col("fuel").isin(*schemas.NON_DISPATCHABLE), F.lit(False)))
+
+
 def asset_attributes(properties: DataFrame) -> DataFrame:
     """Decode every generator name ``COUNTRY[-STATE]_Fuel_Plant``.
 

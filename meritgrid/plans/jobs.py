@@ -10,12 +10,14 @@ of recomputing the whole plan.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritgrid import schemas
 from meritgrid.operators import capacity as cap
-from meritgrid.operators import carbon, dispatch, network, periods, prepare, prices, quality, readings, reports, validate
+from meritgrid.operators import carbon, dispatch, forecast, network, periods, plants, prepare, prices, quality, readings, reliability, reports, validate
 from meritgrid.operators.reshape import to_wide
 from meritgrid.plans.model import ALL_TABLES, DISPATCH_TABLES, ISOLATED, DispatchModel
 from meritgrid.sources.files import write_csv, write_parquet
@@ -375,6 +377,24 @@ def weekly_dispatch(spark: SparkSession, root: str, out: str | None = None) -> D
     return report.select("scenario", "country", week.alias("week_start"), "demand_mwh", "net_mwh", "unserved_mwh", "cost")
 
 
+def plant_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """Which generators run over the year, by heat rate and local fuel price, per scenario."""
+    m = _dispatched(spark, root)
+    offers = plants.plant_costs(cap.plant_sheet(m.raw.asset_properties), m.params, m.country_prices, m.scenarios)
+    return plants.dispatch_plants(offers, m.net)
+
+
+def loss_of_load(spark: SparkSession, root: str) -> DataFrame:
+    """Expected hours and energy short per country when generators fail at random."""
+    m = DispatchModel(spark, root, materialize=True, tables=frozenset({"hourly_demand"}))
+    return reliability.loss_of_load(cap.dispatchable_plants(m.plants), m.hourly_demand)
+
+
+def load_forecast(spark: SparkSession, root: str, since: datetime = datetime(2023, 12, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Forecast the meter readings from ``since`` on, beside what was then measured."""
+    return forecast.forecast_readings(readings.valid_load_readings(DispatchModel(spark, root).raw.load_readings), since)
+
+
 def peak_demand_monthly(spark: SparkSession, root: str) -> DataFrame:
     return reports.peak_demand_monthly(DispatchModel(spark, root).hourly_demand)
 
