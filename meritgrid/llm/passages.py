@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meritgrid.llm.components import stored
 from meritgrid.llm.rolling import FOLD, WHITE, RangeHash, slices
 from meritgrid.llm.rows import distinct_ids, own_ids
+from meritgrid.llm.skew import most_common, split_join
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -93,7 +94,11 @@ def _grown(docs: DataFrame, runs: DataFrame) -> DataFrame:
             start, end = batch.column(2).to_numpy() - size * back, batch.column(3).to_numpy() + size * ~back
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), batch.column(4), pa.array(n)], ["doc_id", "run", "start", "end", "n", "more"])
 
-    both = sides.join(edges.withColumnRenamed("edge", "own"), ["doc_id", "low", "high"], "left").join(edges.toDF("of", "a", "b", "other"), ["of", "a", "b"], "left")
+    # Every copy of a common passage asks for the edges of the same first occurrence.
+    place = ["of", "a", "b"]
+    common = most_common(sides.where("of is not null").groupBy(*place).agg(F.count("*").alias("held")), place)
+    both = sides.join(edges.withColumnRenamed("edge", "own"), ["doc_id", "low", "high"], "left")
+    both = split_join(both, edges.toDF(*place, "other"), place, common, "left")
     both = both.select("doc_id", "run", "start", "end", "n", "own", "other", "back").mapInArrow(compared, f"doc_id {kind}, run long, start int, end int, n long, more int")
     return both.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("n") + F.sum("more")).alias("n"))
 
@@ -123,8 +128,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     cut = docs.select("doc_id", "text").mapInArrow(units, f"doc_id {kind}, start int, end int, n int, digest long, before int, after int")
     place = F.struct("doc_id", "start")
     whole = F.struct("doc_id", "start", "end", "before", "after")
-    first = cut.groupBy("digest").agg(F.min(whole).alias("first"), F.max(whole).alias("last")).where("first < last").select("digest", "first")
-    later = cut.join(first, "digest").where(place > F.struct("first.doc_id", "first.start"))
+    first = cut.groupBy("digest").agg(F.min(whole).alias("first"), F.max(whole).alias("last"), F.count("*").alias("held")).where("first < last")
+    first = stored(first.select("digest", "first", "held"), "first")
+    later = split_join(cut, first.drop("held"), ["digest"], most_common(first, ["digest"])).where(place > F.struct("first.doc_id", "first.start"))
     later = later.groupBy("doc_id", "start", "end", "n").agg(F.min(F.struct("before", "after", "first")).alias("near"))
     order = Window.partitionBy("doc_id").orderBy("start")
     later = later.withColumn("new", (F.lag("end", 1, -1).over(order) != F.col("start")).cast("int"))
