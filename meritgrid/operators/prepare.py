@@ -82,17 +82,14 @@ def complete_hour_output(plant_raw: DataFrame, source: str | None = None) -> Dat
     """Distinct plant readings of hours in which every reading has a value.
 
     A single missing reading discards the whole hour of its source, for all
-    plants. The missing hours form a small table (bounded by the hours of
-    the period covered), which adaptive execution broadcasts into the anti
-    join, so the large side is not shuffled for it.
+    plants. The readings are moved by source and hour, which serves both the
+    deduplication and this test, so they are read, parsed and shuffled once.
     Columns: reading_id, source, ts, period, asset, country, mwh.
     """
-    parsed = _parsed_plant(plant_raw, source)
-    missing_hours = parsed.where(F.col("mwh").isNull()).select("source", "ts").distinct()
-    kept = parsed.join(missing_hours, ["source", "ts"], "left_anti").select(
-        "reading_id", "source", "ts", "period", "asset", "country", "mwh"
-    )
-    return one_per_reading(kept)
+    hour = ["source", "ts"]
+    parsed = _parsed_plant(plant_raw, source).select("reading_id", *hour, "period", "asset", "country", "mwh")
+    gap = F.max(F.col("mwh").isNull()).over(Window.partitionBy(*hour))
+    return one_per_reading(parsed.repartition(*hour)).withColumn("_gap", gap).where(~F.col("_gap")).drop("_gap")
 
 
 def renewable_monthly_by_source(plant_raw: DataFrame) -> DataFrame:
