@@ -27,8 +27,9 @@ def demand_from_wide(load: WideText, countries: DataFrame) -> DataFrame:
     Missing cells, and rows whose time doesn't parse, are left out.
     Columns: country, period, demand_mwh.
     """
-    cells = _timed(load).select("period", F.inline(load.named("node", "mwh"))).where(F.col("mwh").isNotNull())
-    by_node = cells.groupBy("node", "period").agg(F.sum(F.col("mwh").cast("double")).alias("mwh"))
+    cells = _timed(load).select("period", F.posexplode("cells").alias("place", "mwh")).where(F.col("mwh").isNotNull())
+    by_place = cells.groupBy("place", "period").agg(F.sum(F.col("mwh").cast("double")).alias("mwh"))
+    by_node = by_place.join(F.broadcast(load.columns("node")), "place")
     _, country, state = node_parts("node")
     monthly = by_node.where(state.isNull()).groupBy(country.alias("country"), "period").agg(F.sum("mwh").alias("demand_mwh"))
     return monthly.join(countries.select("country").distinct(), "country", "left_semi")
@@ -44,9 +45,10 @@ def generation_from_wide(output: WideText, source: str) -> DataFrame:
     Columns: source, country, period, generation_mwh.
     """
     whole = F.forall("cells", lambda c: c.isNotNull())
-    gap = F.array(F.struct(F.lit(None).cast("string").alias("asset"), F.lit(None).cast("string").alias("mwh")))
-    cells = _timed(output).select("ts", "period", F.inline(F.when(whole, output.named("asset", "mwh")).otherwise(gap)))
-    readings = cells.select(F.lit(source).alias("source"), "ts", "period", name_place("asset").alias("country"), F.col("mwh").cast("double").alias("mwh"))
+    gap = F.array(F.lit(None).cast("string"))
+    cells = _timed(output).select("ts", "period", F.posexplode(F.when(whole, F.col("cells")).otherwise(gap)).alias("place", "mwh"))
+    countries = output.columns("asset").select("place", name_place("asset").alias("country"))
+    readings = cells.join(F.broadcast(countries), "place").select(F.lit(source).alias("source"), "ts", "period", "country", F.col("mwh").cast("double").alias("mwh"))
     return monthly_from_hours(hourly_generation(readings))
 
 
@@ -70,5 +72,8 @@ def edges_from_matrices(lines: WideText, distances: WideText) -> DataFrame:
     names = {f"columns of {n}": set(t.labels) for n, t in tables.items()}
     names |= {f"rows of {n}": {r["key"] for r in t.rows.select("key").distinct().collect()} for n, t in tables.items()}
     _require_same(names)
-    cells = [t.rows.select(F.col("key").alias("src"), F.inline(t.named("dst", value))).withColumn(value, F.col(value).cast("double")) for t, value in ((lines, "line"), (distances, "distance_km"))]
+    cells = []
+    for table, value in ((lines, "line"), (distances, "distance_km")):
+        placed = table.rows.select(F.col("key").alias("src"), F.posexplode("cells").alias("place", "cell"))
+        cells.append(placed.join(F.broadcast(table.columns("dst")), "place").select("src", "dst", F.col("cell").cast("double").alias(value)))
     return transmission_edges(cells[0].join(cells[1], ["src", "dst"]))

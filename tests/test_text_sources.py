@@ -24,6 +24,27 @@ def test_wide_labels_stay_as_written(spark, tmp_path):
     assert {(r.key, *r.cells) for r in table.rows.collect()} == {("r1", "1", None, None), ("r, 2", "4", "5", "6")}
 
 
+def test_short_long_and_quoted_lines(spark, tmp_path):
+    write(tmp_path / "in/a.csv", 'k,a,b,c\n"r ""1""","1","x,y",NA\nr2,1\nr3,1,2,3,4\n\nr4,"NA",,"say ""a"", b"\n')
+    write(tmp_path / "in/b.csv", '"k","a","b","c"\r\n,5,6,7\r\n')
+    found = {(r.key, *r.cells) for r in read_wide(spark, str(tmp_path / "in")).rows.collect()}
+    assert found == {('r "1"', "1", "x,y", None), ("r2", "1", None, None), ("r3", "1", "2", "3"), ("r4", None, None, 'say "a", b'), (None, "5", "6", "7")}
+
+
+def test_plans_stay_small_however_many_columns(spark, tmp_path, capsys):
+    sizes = []
+    spark.conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        for n in (5, 2000):
+            table = read_wide(spark, write(tmp_path / f"{n}.csv", "k" + ",a" * n + "\nr" + ",1" * n + "\n"))
+            assert len(table.labels) == len(table.rows.first().cells) == n
+            table.rows.explain()
+            sizes.append(len(capsys.readouterr().out))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert sizes[1] < 2 * sizes[0]
+
+
 def test_demand_from_wide(spark, tmp_path):
     text = "time,EU-XAA,EU.XAA,EU-XAA-N1,EU-XBB,EU-XCC\n01/02/2023 00:00,1,2,100,NA,7\n1/2/2023 0:00,4,NA,100,5,7\nn/a,50,50,50,50,50\n31/03/2023 23:00,8,NA,1,NA,7\n"
     countries = spark.createDataFrame([("XAA",), ("XBB",)], "country string")
