@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from meritgrid import schemas
 from meritgrid.operators import readings
@@ -41,6 +42,19 @@ def test_plant_ingestion_splits_every_reading_once(spark, data_dir, folder, tmp_
     assert len(ids) == len(set(ids)) == raw.select("reading_id").distinct().count()
 
 
+def test_copies_are_dropped_in_small_parts(spark, capsys):
+    rows = [(i % 900, 1, "01/01/2023 00:00", "NA-AAA", float(i % 900), None) for i in range(1000)]
+    dealt = readings.dealt_by_reading(spark.createDataFrame(rows, schemas.LOAD_READINGS), per_task=50)
+    parts = dealt.select("reading_id", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 900 and parts.groupBy("part").count().agg(F.max("count")).first()[0] < 100
+    checked = readings.checked_load_readings(dealt)
+    assert checked.count() == 900
+    checked.explain()
+    # Nothing collects readings before they are dealt out, and they are dealt out once.
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
+
+
 def test_full_run_shares_its_inputs_between_stages(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "run")
